@@ -3,11 +3,22 @@ a DataFrame. These are the entry points a scheduler or the command line calls.""
 
 from __future__ import annotations
 
+import dataclasses
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contentmill.config import MigrationConfig
+from contentmill.functions.credentials import hash_credentials
+from contentmill.operators.quality import cascade_delete, check_domain, check_required, check_unique
+from contentmill.operators.quality import check_bounds as check_bounds_of
+from contentmill.operators.quality import validate_accounts as check_accounts
+from contentmill.plans import audits, convert, navigation, payload_views
 from contentmill.plans.migration import Migration
-from contentmill.sources.tables import load_sources
+from contentmill.schemas import TARGETS
+from contentmill.session import scratch_path
+from contentmill.sources.tables import load_sources, scan_table
 
 # Runs that return rows rather than failing set corrupt payloads aside.
 REJECTING = MigrationConfig(on_error="reject")
@@ -97,3 +108,206 @@ def event_payload_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def venue_payload_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Venue payload rows that cannot be decoded."""
     return migration(spark, source_dir).venue_rejects
+
+
+# ---------------------------------------------------------------- building blocks over sources
+
+def pivot_listing_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row per content id with the greatest value of each migration attribute."""
+    return audits.pivot_listing_metadata(scan_table(spark, source_dir, "wp_postmeta"))
+
+
+def resolve_thumbnails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each content row's thumbnail reference followed to the attachment's file path."""
+    return audits.resolve_thumbnails(load_sources(spark, source_dir, ("wp_posts", "wp_postmeta")))
+
+
+def coerce_thumbnail_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thumbnail references read as loose numbers."""
+    return audits.coerce_thumbnail_ids(scan_table(spark, source_dir, "wp_postmeta"))
+
+
+def listing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing start and end attributes as UTC calendar dates."""
+    return audits.listing_dates(scan_table(spark, source_dir, "wp_postmeta"), REJECTING.tz)
+
+
+def relativize_thumbnail_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legacy thumbnail URLs relative to the uploads folder."""
+    return audits.relativize_thumbnail_urls(scan_table(spark, source_dir, "wp_postmeta"),
+                                            REJECTING.uploads_base_url)
+
+
+def decode_listing_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every listing payload row decoded to JSON, with price, trailer, film data and sessions."""
+    return payload_views.listing_options(scan_table(spark, source_dir, "wp_postmeta"))
+
+
+def decode_venue_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every venue payload row decoded to JSON, with address and phone."""
+    return payload_views.venue_payloads(scan_table(spark, source_dir, "wp_place_afishameta"))
+
+
+# ---------------------------------------------------------------- audits
+
+def repeated_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attributes stored more than once for one content id, with the value kept."""
+    return audits.repeated_attributes(scan_table(spark, source_dir, "wp_postmeta"))
+
+
+def dropped_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source entities the migration loses by design."""
+    return audits.dropped_rows_audit(load_sources(spark, source_dir))
+
+
+def source_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source references to rows that do not exist."""
+    return audits.source_orphans(load_sources(spark, source_dir))
+
+
+def defaulted_keys_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Target rows whose author, type or venue key fell back to the default."""
+    return audits.defaulted_keys_audit(migration(spark, source_dir))
+
+
+def event_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many event rows each listing becomes."""
+    return audits.event_fanout(migration(spark, source_dir))
+
+
+def thumbnail_source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each migrated post's thumbnail came from."""
+    return audits.thumbnail_source_audit(migration(spark, source_dir))
+
+
+# ---------------------------------------------------------------- navigation
+
+def post_terms_nested(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each migrated post with its tags and categories as nested lists."""
+    return navigation.post_terms_nested(migration(spark, source_dir))
+
+
+def tag_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each tag with the ids of its posts."""
+    return navigation.tag_posts(migration(spark, source_dir))
+
+
+def category_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category with the ids of its posts."""
+    return navigation.category_posts(migration(spark, source_dir))
+
+
+def event_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The events' schedules read back as one row per session entry."""
+    return navigation.event_sessions(migration(spark, source_dir).events)
+
+
+def event_film_meta(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The events' film metadata read back as key-value rows."""
+    return navigation.event_film_meta(migration(spark, source_dir).events)
+
+
+def legacy_key_maps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legacy-to-new key maps of every keyed target."""
+    return navigation.legacy_key_maps(migration(spark, source_dir))
+
+
+def export_users_public(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrated accounts without secret columns."""
+    return navigation.export_users_public(migration(spark, source_dir))
+
+
+def rehash_passwords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A new salted hash for every account from the legacy secret recipe, with a check that
+    each hash verifies."""
+    m = migration(spark, source_dir)
+    base = m.user_rows
+    hashed = hash_credentials(base, m.secret(base), cost=m.cfg.cost, with_verification=True)
+    return hashed.select("id", "password", "verifies")
+
+
+# ---------------------------------------------------------------- quality
+
+def _targets(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return migration(spark, source_dir).targets()
+
+
+def check_required_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs in required columns of the nine targets."""
+    parts = [check_required(df, TARGETS[n]) for n, df in _targets(spark, source_dir).items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def check_status_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrated posts and events whose status is outside the allowed set."""
+    m = migration(spark, source_dir)
+    return check_domain(m.posts, "posts").unionByName(check_domain(m.events, "events"))
+
+
+def check_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Over-long text, out-of-range integers and timestamps in the nine targets."""
+    parts = [check_bounds_of(df, TARGETS[n]) for n, df in _targets(spark, source_dir).items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def check_unique_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose e-mail collides with another's, ignoring case, accents and trailing spaces."""
+    m = migration(spark, source_dir)
+    return check_unique(m.user_rows, "email", m.cfg.email_collation)
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All rule violations of a migration counted by table, column and rule."""
+    m = migration(spark, source_dir)
+    return convert.quality_report(convert.target_violations(m.targets(), m.cfg.email_collation))
+
+
+def validate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sign-up requests checked against the form rules and the migrated accounts."""
+    m = migration(spark, source_dir)
+    return check_accounts(scan_table(spark, source_dir, "account_requests"), m.user_rows,
+                          m.cfg.email_collation)
+
+
+def cascade_delete_trashed_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove trashed posts and their tag and category links; the remaining three tables are
+    written to a new folder and the removed rows are returned."""
+    m = migration(spark, source_dir)
+    tables = {"posts": m.posts, "tag_post": m.tag_post, "category_post": m.category_post}
+    trashed = m.posts.filter(F.col("status") == F.lit("trash")).select("id")
+    remaining, removed = cascade_delete(tables, "posts", trashed,
+                                        {"tag_post": "post_id", "category_post": "post_id"})
+    out = scratch_path(spark, "cascade-delete")
+    for name, df in remaining.items():
+        df.write.parquet(f"{out}/{name}")
+    return removed
+
+
+# ---------------------------------------------------------------- whole runs
+
+def _run(spark: SparkSession, source_dir: str, groups) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    root = scratch_path(spark, "migration")
+    if "users" not in groups:
+        convert.convert_users(spark, src, root, dataclasses.replace(REJECTING, allow_violations=True))
+    return convert.run_groups(spark, src, root, REJECTING, groups).summary
+
+
+def convert_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole migration into a new target folder; one summary row per target."""
+    return _run(spark, source_dir, ("users", "posts", "events"))
+
+
+def convert_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The users group alone."""
+    return _run(spark, source_dir, ("users",))
+
+
+def convert_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The posts group against a users table published first."""
+    return _run(spark, source_dir, ("posts",))
+
+
+def convert_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The events group against a users table published first."""
+    return _run(spark, source_dir, ("events",))
