@@ -125,6 +125,11 @@ def php_empty(v: Column) -> Column:
         .otherwise(F.lit(False)))
 
 
+def empty_to_null(v: Column) -> Column:
+    """PHP's text of an entry, or NULL when the entry is PHP-empty (see :func:`php_empty`)."""
+    return F.when(~php_empty(v), php_text(v))
+
+
 def extract_fields(df: DataFrame, doc: str, fields: dict[str, str], mode: str = "isset_text",
                    drop: bool = True) -> DataFrame:
     """Lift entries of a JSON document column into columns ``{column: key}``.
@@ -139,7 +144,7 @@ def extract_fields(df: DataFrame, doc: str, fields: dict[str, str], mode: str =
         if mode == "isset_json":
             cols[name] = json_text(e, F.col(doc), key)
         elif mode == "empty_text":
-            cols[name] = F.when(~php_empty(e), php_text(e))
+            cols[name] = empty_to_null(e)
         else:
             cols[name] = php_text(e)
     out = df.withColumns(cols)

@@ -24,7 +24,7 @@ from contentmill.functions.columns import (choose_fallback, coerce_number, epoch
                                            flag_equals, recode_values, relativize_url)
 from contentmill.functions.credentials import hash_credentials, legacy_secret
 from contentmill.functions.payloads import (as_variant, decode_serialized_column, entry,
-                                            is_set, json_text, php_empty, php_text, put_field)
+                                            empty_to_null, is_set, json_text, php_text, put_field)
 from contentmill.operators.keys import (assign_surrogate_keys, key_map, links_to_foreign_key,
                                         remap_foreign_key, remap_links)
 from contentmill.operators.reshape import (attach_attributes, extract_dimension, lookup_attribute,
@@ -210,8 +210,8 @@ class Migration:
         v = as_variant(F.col("doc"))
         addr, phone = entry(v, "address"), entry(v, "phone")
         out = rows.select("wp_id", "name", "slug", "description",
-                          F.when(~php_empty(addr), php_text(addr)).alias("address"),
-                          F.when(~php_empty(phone), php_text(phone)).alias("phone"))
+                          empty_to_null(addr).alias("address"),
+                          empty_to_null(phone).alias("phone"))
         return assign_surrogate_keys(out, ["wp_id", "address", "phone"]) \
             .select(*target_columns("event_places"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contentmill.functions.payloads import (as_variant, decode_serialized_column, entry, json_text,
-                                            php_empty, php_text)
+                                            empty_to_null, php_text)
 
 
 def listing_options(postmeta: DataFrame) -> DataFrame:
@@ -31,5 +31,5 @@ def venue_payloads(venue_meta: DataFrame) -> DataFrame:
     v = as_variant(F.col("doc"))
     addr, phone = entry(v, "address"), entry(v, "phone")
     return dec.select("place_afisha_id", "meta_value", F.col("doc_ok").alias("ok"), "doc",
-                      F.when(~php_empty(addr), php_text(addr)).alias("address"),
-                      F.when(~php_empty(phone), php_text(phone)).alias("phone"))
+                      empty_to_null(addr).alias("address"),
+                      empty_to_null(phone).alias("phone"))
