@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,3 +101,106 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     if table not in paths:
         raise FileNotFoundError(f"no published '{table}' under {root}")
     return spark.read.parquet(paths[table])
+
+
+# ---------------------------------------------------------------- relational targets
+
+@dataclass(frozen=True)
+class JdbcTarget:
+    """Connection settings of a relational target database whose tables (with their keys and
+    foreign keys) already exist.
+
+    Every write task holds one connection, so ``max_connections`` caps the parallel inserts
+    the database sees; ``batch_size`` rows go in one round trip.
+    """
+
+    url: str
+    properties: dict = field(default_factory=dict)
+    batch_size: int = 10_000
+    max_connections: int = 8
+    isolation_level: str = "READ_COMMITTED"
+
+
+def load_order(specs: dict[str, TableSpec], names=None) -> list[str]:
+    """Table names with every table after the tables its foreign keys point at."""
+    names = list(specs if names is None else names)
+    done: list[str] = []
+
+    def visit(name: str, path: tuple[str, ...]) -> None:
+        if name in done:
+            return
+        if name in path:
+            raise ValueError(f"foreign keys form a cycle through {name}")
+        for _, parent in specs[name].references:
+            if parent in names:
+                visit(parent, path + (name,))
+        done.append(name)
+
+    for n in names:
+        visit(n, ())
+    return done
+
+
+def run_statements(spark: SparkSession, target: JdbcTarget, statements: list[str]) -> None:
+    """Run a few statements on the target over one connection, committed together; for
+    clearing tables, not for moving rows."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in target.properties.items():
+        props.setProperty(k, str(v))
+    if "driver" in target.properties:
+        jvm.java.lang.Class.forName(target.properties["driver"])
+    conn = jvm.java.sql.DriverManager.getConnection(target.url, props)
+    try:
+        conn.setAutoCommit(False)
+        stmt = conn.createStatement()
+        for sql in statements:
+            stmt.executeUpdate(sql)
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()
+
+
+def write_jdbc(df: DataFrame, target: JdbcTarget, table: str) -> None:
+    """Append ``df`` to an existing table with batched inserts from the write tasks."""
+    (df.write.format("jdbc").mode("append")
+     .options(**{k: str(v) for k, v in target.properties.items()})
+     .option("url", target.url).option("dbtable", table)
+     .option("batchsize", str(target.batch_size))
+     .option("numPartitions", str(target.max_connections))
+     .option("isolationLevel", target.isolation_level)
+     .save())
+
+
+def reload_jdbc_targets(spark: SparkSession, tables: dict[str, DataFrame], target: JdbcTarget,
+                        specs: dict[str, TableSpec] | None = None) -> DataFrame:
+    """Empty the named target tables and load ``tables`` into them.
+
+    Rows are deleted from links before the parents they point at (one transaction, so the
+    foreign keys hold throughout), then parents are loaded before links. Each frame is
+    conformed to its table's declared columns and types first. Returns ``(table, rows)``
+    in load order.
+    """
+    specs = specs or TARGETS
+    order = load_order(specs, list(tables))
+    run_statements(spark, target, [f"DELETE FROM {n}" for n in reversed(order)])
+    counts = []
+    for n in order:
+        df = conform(tables[n], specs[n])
+        write_jdbc(df, target, n)
+        counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def reload_published_to_jdbc(spark: SparkSession, root: str, target: JdbcTarget,
+                             names=None) -> DataFrame:
+    """Load the newest published run under ``root`` into the relational target."""
+    paths = published_paths(spark, root)
+    names = [n for n in (names or TARGETS) if n in paths]
+    return reload_jdbc_targets(spark, {n: spark.read.parquet(paths[n]) for n in names}, target)
