@@ -1,0 +1 @@
+"""Jobs that run continuously over arriving files (Structured Streaming)."""
