@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from contentmill.operators.reshape import collect_sorted
 from contentmill.session import checkpoint_dir
 
 _POS = "_row_pos"
@@ -130,7 +132,10 @@ def related_entities(source_ids: DataFrame, links: DataFrame, link_from: str, li
     if not nest:
         return flat.select(F.col("_src").alias(source_key), *fields)
     elem = F.struct(*[F.col(f) for f in [sort_by] + [f for f in fields if f != sort_by]])
-    grouped = flat.groupBy("_src").agg(F.sort_array(F.collect_list(elem)).alias("_items"))
+    if isinstance(flat.schema[sort_by].dataType, T.IntegralType):
+        grouped = collect_sorted(flat, "_src", elem, sort_by, "_items")
+    else:
+        grouped = flat.groupBy("_src").agg(F.sort_array(F.collect_list(elem)).alias("_items"))
     reorder = F.transform("_items", lambda e: F.struct(*[e[f].alias(f) for f in fields]))
     joined = source_ids.join(grouped, F.col(source_key) == F.col("_src"), "left")
     empty = F.array().cast(f"array<struct<{','.join(f + ':' + t for f, t in _field_types(other, fields))}>>")

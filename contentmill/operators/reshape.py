@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentmill.functions.columns import coerce_integer
@@ -106,3 +106,23 @@ def update_by_key(target: DataFrame, patch: DataFrame, key: str, keep_if_null=()
         else:
             out.append(F.col(c))
     return joined.select(out)
+
+
+# Width of the value ranges that split one group's sort: 2**16 consecutive ids per chunk.
+CHUNK_BITS = 16
+
+
+def collect_sorted(df: DataFrame, group: str, elem: Column, order: str, out: str,
+                   chunk_bits: int = CHUNK_BITS) -> DataFrame:
+    """Per ``group``, the ascending list of ``elem`` (repeats kept), ordered by the integer
+    column ``order`` (which must lead ``elem`` when ``elem`` is a struct).
+
+    A group that holds a large share of the rows is not sorted by one task: rows are first
+    collected and sorted per ``(group, order >> chunk_bits)`` range, spread over many tasks,
+    and the per-group step only concatenates the presorted ranges in order.
+    """
+    chunk = F.shiftright(F.col(order), chunk_bits)
+    parts = df.groupBy(F.col(group), chunk.alias("_chunk")) \
+        .agg(F.sort_array(F.collect_list(elem)).alias("_part"))
+    ranges = F.sort_array(F.collect_list(F.struct("_chunk", "_part")))
+    return parts.groupBy(group).agg(F.flatten(F.transform(ranges, lambda r: r["_part"])).alias(out))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from contentmill.functions.payloads import json_entries
 from contentmill.operators.keys import related_entities
+from contentmill.operators.reshape import collect_sorted
 from contentmill.plans.migration import Migration
 
 SECRET_COLUMNS = ("password", "remember_token")
@@ -25,8 +26,8 @@ def post_terms_nested(m: Migration) -> DataFrame:
 
 
 def _term_posts(terms: DataFrame, links: DataFrame, term_col: str) -> DataFrame:
-    grouped = links.groupBy(F.col(term_col).alias("_t")).agg(
-        F.sort_array(F.collect_list("post_id")).alias("_ids"))
+    grouped = collect_sorted(links.select(F.col(term_col).alias("_t"), "post_id"), "_t",
+                             F.col("post_id"), "post_id", "_ids")
     out = terms.select(F.col("id").alias(term_col)).join(
         grouped, F.col(term_col) == F.col("_t"), "left")
     ids = F.coalesce("_ids", F.array().cast("array<bigint>"))
