@@ -99,25 +99,35 @@ def legacy_secret(df: DataFrame) -> Column:
     return concat_with_timestamp(df["name"], F.coalesce(df["created_at"], F.localtimestamp()))
 
 
-def hashing_partitions(df: DataFrame) -> int:
+# Hashes per task at cost 10 (about 0.1 s each): a task stays near three minutes, so a lost
+# executor costs little rework. Each extra cost step doubles the time of a hash.
+HASHES_PER_TASK = 2_000
+
+
+def hashing_partitions(df: DataFrame, cost: int = 10) -> int:
+    """Partitions for hashing ``df``: enough that every core is busy, and more as the row
+    count grows so that no task hashes more than its share."""
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism * 4, shuffle)
+    floor = max(spark.sparkContext.defaultParallelism * 4, shuffle)
+    per_task = max(1, int(HASHES_PER_TASK * 2.0 ** (10 - cost)))
+    return max(floor, -(-df.count() // per_task))
 
 
 def hash_credentials(df: DataFrame, secret: Column, cost: int = 10, out: str = "password",
                      key: str = "id", with_verification: bool = False) -> DataFrame:
     """Add a salted bcrypt hash of ``secret`` (a column expression over ``df``) as ``out``.
 
-    Rows are hash-partitioned by ``key`` into a fixed number of partitions so the CPU-bound
-    hashing runs on every core (adaptive coalescing does not merge them back). With
+    Rows are hash-partitioned by ``key`` into a number of partitions that grows with the row
+    count (see :func:`hashing_partitions`), so the CPU-bound hashing runs on every core and no
+    task runs long (adaptive coalescing does not merge them back). With
     ``with_verification`` a ``verifies`` flag checks each new hash against its secret.
     The secret is never a column of the result.
     """
     hash_udf, verify_udf = _make_udfs(cost)
     # The secret is computed after the shuffle, inside the hashing task, so it never reaches
     # shuffle files.
-    staged = df.repartition(hashing_partitions(df), key).withColumn(out, hash_udf(secret))
+    staged = df.repartition(hashing_partitions(df, cost), key).withColumn(out, hash_udf(secret))
     if with_verification:
         staged = staged.withColumn("verifies", verify_udf(secret, F.col(out)))
     return staged

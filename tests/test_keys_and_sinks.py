@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contentmill.config import MigrationConfig
-from contentmill.functions.credentials import backend
+from contentmill.functions.credentials import backend, hashing_partitions
 from contentmill.operators.keys import assign_surrogate_keys
 from contentmill.plans import catalog, convert
 from contentmill.plans.migration import Migration
@@ -101,3 +101,11 @@ def test_key_assignment_broadcasts_only_partition_offsets(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in plan and "_row_part" in plan
     assert df.select(F.max("id")).first()[0] == df.count()
+
+
+def test_hashing_partitions_grow_with_rows_and_cost(spark):
+    small = spark.range(10)
+    assert hashing_partitions(small) >= spark.sparkContext.defaultParallelism
+    big = spark.range(1_000_000)
+    assert hashing_partitions(big, cost=10) == 500
+    assert hashing_partitions(big, cost=12) == 2000
