@@ -11,6 +11,7 @@ from contentmill.session import checkpoint_dir
 
 _POS = "_row_pos"
 _PART = "_row_part"
+_TIE = "_row_tie"
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -21,12 +22,25 @@ def _order_cols(order_by) -> list[Column]:
     return cols
 
 
+def range_partition(df: DataFrame, order) -> DataFrame:
+    """Range-partition by ``order`` with sampled boundaries.
+
+    A random number is the last partitioning key, so rows that are equal in the whole of
+    ``order`` may be spread over adjacent partitions: a run of equal keys that holds a large
+    share of the rows is split instead of sent to one task. Equal keys stay contiguous in the
+    global order, so numbering after this still gives ties consecutive numbers.
+    """
+    spread = df.withColumn(_TIE, F.rand())
+    return spread.repartitionByRange(*_order_cols(order), F.col(_TIE)).drop(_TIE)
+
+
 def assign_surrogate_keys(df: DataFrame, order_by, key: str = "id", start: int = 1) -> DataFrame:
     """Number the rows ``start, start+1, ...`` in ``order_by`` order (NULLs first), without
     sending the table through one partition.
 
-    1. Range-partition by the full sort key (sampled boundaries, so a hot leading value is
-       split by the later keys) and sort inside each partition.
+    1. Range-partition by the full sort key (see :func:`range_partition`, so neither a hot
+       leading value nor a run of equal keys lands in one partition) and sort inside each
+       partition.
     2. Tag every row with its partition and position, and save the tagged rows to the
        reliable checkpoint folder: the tags are then fixed even if tasks are retried or
        partitions coalesced later.
@@ -39,7 +53,7 @@ def assign_surrogate_keys(df: DataFrame, order_by, key: str = "id", start: int =
     checkpoint_dir(df.sparkSession)
     order = _order_cols(order_by)
     cols = df.columns
-    tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = (range_partition(df, order).sortWithinPartitions(*order)
               .withColumn(_POS, F.monotonically_increasing_id())
               .checkpoint(eager=True))
     part = F.shiftright(F.col(_POS), 33)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contentmill.config import MigrationConfig
 from contentmill.functions.credentials import backend, hashing_partitions
-from contentmill.operators.keys import assign_surrogate_keys
+from contentmill.operators.keys import assign_surrogate_keys, range_partition
 from contentmill.plans import catalog, convert
 from contentmill.plans.migration import Migration
 from contentmill.sources.sinks import published_paths, read_published
@@ -109,3 +109,17 @@ def test_hashing_partitions_grow_with_rows_and_cost(spark):
     big = spark.range(1_000_000)
     assert hashing_partitions(big, cost=10) == 500
     assert hashing_partitions(big, cost=12) == 2000
+
+
+def test_run_of_equal_keys_spans_partitions(spark):
+    # A third of the rows are one repeated row.
+    data = [(5, 5)] * 3000 + [(i, i) for i in range(6000)]
+    df = spark.createDataFrame(data, "a bigint, b bigint").repartition(4)
+    # Adaptive execution would merge these small partitions; keep them apart to see the split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = range_partition(df, ["a", "b"]).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in sizes) == len(data)
+    assert max(r["count"] for r in sizes) < 3000
