@@ -41,12 +41,14 @@ def test_missing_term_breaks_required_names(spark):
 
 def test_case_blind_email_collision(spark):
     def change(d):
+        # A made-up account for the test.
         d["wp_users"].append((9, "boss", "", "boss", "ADMIN@example.com", dt.datetime(2016, 1, 1), "Boss"))
     assert violations(spark, change) == {("users", "email", "unique")}
 
 
 def test_accent_and_trailing_space_collide_but_leading_space_does_not(spark):
     def change(d):
+        # Made-up accounts for the test.
         d["wp_users"].append((9, "a2", "", "a2", "ánna@example.com ", dt.datetime(2016, 1, 1), "A"))
         d["wp_users"].append((10, "a3", "", "a3", " anna@example.com", dt.datetime(2016, 1, 1), "A"))
     data = rows()
