@@ -19,6 +19,7 @@ from contentmill.plans.migration import Migration
 from contentmill.schemas import TARGETS
 from contentmill.session import scratch_path
 from contentmill.sources.tables import load_sources, scan_table
+from contentmill.streaming.accounts import read_findings, start_account_validation
 
 # Runs that return rows rather than failing set corrupt payloads aside.
 REJECTING = MigrationConfig(on_error="reject")
@@ -269,6 +270,23 @@ def validate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
                           m.cfg.email_collation)
 
 
+def validate_account_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sign-up requests of the snapshot run through the streaming validator: the request
+    files are read as a stream, each request is checked once against the migrated accounts,
+    and the findings of all micro-batches are returned as ``(request_id, field, rule)``."""
+    m = migration(spark, source_dir)
+    users = m.user_rows
+    out = scratch_path(spark, "account-findings")
+    query = start_account_validation(spark, source_dir, lambda: users, out,
+                                     checkpoint=scratch_path(spark, "account-stream"),
+                                     collation=m.cfg.email_collation,
+                                     file_pattern="account_requests.parquet")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"account validation stream failed: {query.exception()}")
+    return read_findings(spark, out).select("request_id", "field", "rule")
+
+
 def cascade_delete_trashed_posts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove trashed posts and their tag and category links; the remaining three tables are
     written to a new folder and the removed rows are returned."""

@@ -30,9 +30,13 @@ from contentmill.schemas import SOURCE_SCHEMAS
 from contentmill.session import scratch_path
 
 
-def request_stream(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Sign-up requests arriving as Parquet files in ``folder``."""
+def request_stream(spark: SparkSession, folder: str, max_files_per_batch: int | None = None,
+                   file_pattern: str | None = None) -> DataFrame:
+    """Sign-up requests arriving as Parquet files in ``folder``; with ``file_pattern`` only
+    files whose names match it are read."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS["account_requests"])
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     return reader.parquet(folder)
@@ -66,8 +70,8 @@ def check_batch(batch: DataFrame, batch_id: int, users: DataFrame, out_folder: s
 def start_account_validation(spark: SparkSession, requests_folder: str,
                              users: Callable[[], DataFrame], out_folder: str,
                              checkpoint: str | None = None, collation: str = EMAIL_COLLATION,
-                             available_now: bool = True,
-                             max_files_per_batch: int | None = None) -> StreamingQuery:
+                             available_now: bool = True, max_files_per_batch: int | None = None,
+                             file_pattern: str | None = None) -> StreamingQuery:
     """Start validating requests as they arrive; returns the running query.
 
     ``users`` returns the current accounts (columns ``email``...) and is called once per
@@ -75,8 +79,9 @@ def start_account_validation(spark: SparkSession, requests_folder: str,
     ``out_folder/batch_id=<n>`` as ``(request_id, field, rule)``. ``checkpoint`` must be on
     shared storage on a cluster; by default it is a new folder under the session's
     checkpoint folder. With ``available_now`` the query processes what is present and stops.
+    ``file_pattern`` limits the files read to names that match it.
     """
-    requests = request_stream(spark, requests_folder, max_files_per_batch)
+    requests = request_stream(spark, requests_folder, max_files_per_batch, file_pattern)
     writer = (requests.writeStream
               .foreachBatch(lambda batch, batch_id: check_batch(batch, batch_id, users(), out_folder,
                                                                 collation))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from contentmill.operators.quality import validate_accounts
@@ -71,3 +72,12 @@ def test_copy_in_a_later_batch_is_not_checked_again(spark, scratch):
     got = sorted((r["request_id"], r["field"], r["rule"], r["batch_id"]) for r in read_findings(spark, out).collect())
     assert got == [(1, "email", "email", 0), (1, "name", "required", 0), (1, "password", "confirmed", 0),
                    (1, "password", "min", 0), (3, "email", "unique", 1), (3, "name", "required", 1)]
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_registered_stream_job_matches_batch_job(spark, data_dir, snapshot):
+    folder = os.path.join(data_dir, snapshot)
+    got = catalog.validate_account_stream(spark, folder)
+    want = catalog.validate_accounts(spark, folder)
+    assert got.columns == want.columns
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
