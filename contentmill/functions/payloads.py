@@ -88,6 +88,12 @@ def is_set(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
+def when_present(v: Column, value: Column) -> Column:
+    """``value`` only when the payload entry ``v`` is set (the payload exists, has the key,
+    and the value is not null); NULL otherwise."""
+    return F.when(is_set(v), value)
+
+
 def json_text(v: Column, doc: Column | None = None, key: str | None = None) -> Column:
     """JSON text of a VARIANT entry; NULL unless it is set. Given the source document and
     key, objects and lists are copied from the source text so their key order is kept."""

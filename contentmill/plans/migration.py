@@ -24,7 +24,8 @@ from contentmill.functions.columns import (choose_fallback, coerce_number, epoch
                                            flag_equals, recode_values, relativize_url)
 from contentmill.functions.credentials import hash_credentials, legacy_secret
 from contentmill.functions.payloads import (as_variant, decode_serialized_column, entry,
-                                            empty_to_null, is_set, json_text, php_text, put_field)
+                                            empty_to_null, json_text, php_text, put_field,
+                                            when_present)
 from contentmill.operators.keys import (assign_surrogate_keys, key_map, links_to_foreign_key,
                                         remap_foreign_key, remap_links)
 from contentmill.operators.reshape import (attach_attributes, extract_dimension, lookup_attribute,
@@ -290,8 +291,8 @@ class Migration:
             F.col("_path").alias("thumbnail"),
             php_text(entry(v, "price")).alias("price"),
             json_text(entry(v, "sessions"), F.col("doc"), "sessions").alias("schedule"),
-            F.when(is_set(kino), put_field(kino_json, "trailer",
-                                           json_text(trailer, F.col("doc"), "trailer"))).alias("meta"))
+            when_present(kino, put_field(kino_json, "trailer",
+                                         json_text(trailer, F.col("doc"), "trailer"))).alias("meta"))
 
     def _enrich(self, base: DataFrame, on_error: str) -> DataFrame:
         shaped = base.select(
