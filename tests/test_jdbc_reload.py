@@ -1,4 +1,5 @@
-"""Reloading the nine targets into a relational database that enforces its keys.
+"""Relational databases on both ends: reading source tables in parallel ranges, and
+reloading the nine targets into a database that enforces its keys.
 
 The database is Derby running inside the test's own JVM (an in-memory database, no server);
 its tables are declared here from the target specs with primary and foreign keys, the way the
@@ -7,9 +8,11 @@ owners of a real target database would have created them.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contentmill.config import MigrationConfig
@@ -17,6 +20,7 @@ from contentmill.plans import convert
 from contentmill.schemas import TARGETS
 from contentmill.sources.sinks import (JdbcTarget, load_order, published_paths, reload_jdbc_targets,
                                        reload_published_to_jdbc, run_statements)
+from contentmill.sources.tables import JdbcSource, scan_query, scan_table
 
 from golden import BASE, frames
 
@@ -96,3 +100,19 @@ def test_link_to_missing_parent_is_refused(spark, scratch, target):
     tables["tag_post"] = tables["tag_post"].unionByName(dangling)
     with pytest.raises(Exception):
         reload_jdbc_targets(spark, tables, target)
+
+
+def test_source_tables_read_from_a_database_in_parallel_ranges(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    url = f"jdbc:derby:memory:source-{uuid.uuid4().hex[:8]};create=true"
+    want = scan_table(spark, folder, "wp_users")
+    want.write.format("jdbc").option("url", url).option("dbtable", "wp_users").option("driver", DERBY).save()
+    lo, hi = want.agg(F.min("ID"), F.max("ID")).first()
+    source = JdbcSource(url=url, properties={"driver": DERBY}, partition_column="ID", bounds=(lo, hi),
+                        num_partitions=3)
+    got = scan_table(spark, source, "wp_users")
+    assert got.rdd.getNumPartitions() == 3
+    assert got.schema == want.schema
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    counted = scan_query(spark, source, 'SELECT COUNT(*) AS n FROM wp_users WHERE "ID" > 0').first()[0]
+    assert counted == want.filter("ID > 0").count()
