@@ -1,5 +1,6 @@
 """Unit checks of the reusable column functions, operators, readers and writers on small
-frames built here, including nulls and repeated keys."""
+frames built here, including nulls and repeated keys. All names, e-mails and payloads in
+them are made up for the tests."""
 
 from __future__ import annotations
 
