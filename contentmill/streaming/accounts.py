@@ -51,10 +51,18 @@ def _seen_before(spark: SparkSession, seen_root: str, batch_id: int) -> DataFram
 
 
 def new_requests(batch: DataFrame, out_folder: str, batch_id: int) -> DataFrame:
-    """One row per request id of ``batch`` that no earlier batch has checked."""
+    """One row per request id of ``batch`` that no earlier batch has checked.
+
+    The record of checked ids grows with every batch, so it is first narrowed to the ids of
+    this batch with a semi-join whose small side (the batch's ids) can be broadcast; only that
+    narrowed set meets the batch in the anti-join, and the whole record is never shuffled.
+    """
     fresh = batch.dropDuplicates(["request_id"])
     seen = _seen_before(batch.sparkSession, f"{out_folder.rstrip('/')}/_seen", batch_id)
-    return fresh if seen is None else fresh.join(seen, "request_id", "left_anti")
+    if seen is None:
+        return fresh
+    seen_here = seen.join(fresh.select("request_id"), "request_id", "left_semi").distinct()
+    return fresh.join(seen_here, "request_id", "left_anti")
 
 
 def check_batch(batch: DataFrame, batch_id: int, users: DataFrame, out_folder: str,
