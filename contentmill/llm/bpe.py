@@ -23,6 +23,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.int32(2**31 - 1)
 #: Pieces and runs whose ids a worker remembers before it starts anew.
 REMEMBERED = 600_000
+#: Marks that are a piece of their own after a word.
+STOPS = frozenset(".,;:!?)")
 #: A space before white space or the end.
 DOUBTFUL = re.compile(r" (?:\s|$)")
 
@@ -100,27 +102,32 @@ class Encoder:
         #: Slots in ids of pieces, and of runs without white space that follow one space.
         self.known: dict[str, int] = {}
         self.spaced: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.ends = np.zeros(1, np.int64)
+        self.ids = np.zeros(1 << 20, np.int32)
+        self.ends = np.zeros(1 << 18, np.int64)
+        self.filled = 0
 
     def keep(self, ids: np.ndarray, lengths: list[int] | np.ndarray) -> range:
         """Store ids of new slots end to end; their numbers."""
-        start = len(self.ends) - 1
-        self.ids = np.concatenate([self.ids, ids]).astype(np.int32)
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)]).astype(np.int64)
-        return range(start, len(self.ends) - 1)
-
-    def merge_rows(self, tokens: np.ndarray) -> list[np.ndarray]:
-        """Ids of each row of a matrix of single-byte ids padded with -1."""
-        done: list[np.ndarray] = [tokens[:0]] * len(tokens)
+        start, stops = self.filled, self.ends[self.filled] + np.cumsum(lengths)
+        self.filled += len(stops)
+        while self.filled >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        self.ends[start + 1 : self.filled + 1] = stops
+        while self.ends[self.filled] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.ends[start] : self.ends[self.filled]] = ids
+        return range(start, self.filled)
+
+    def merge_rows(self, tokens: np.ndarray) -> np.ndarray:
+        """Merged ids of each row of a matrix of single-byte ids; both are padded with -1."""
+        done = np.full_like(tokens, -1)
         rows = np.arange(len(tokens))
         ranks = self.pairs.find(tokens[:, :-1].ravel(), tokens[:, 1:].ravel()).reshape(len(tokens), -1)
         while len(rows):
             at = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(rows), np.int64)
             low = ranks[np.arange(len(rows)), at] if ranks.shape[1] else np.full(len(rows), NONE)
             if (over := low == NONE).any():
-                for row, ids in zip(rows[over], tokens[over], strict=True):
-                    done[row] = ids[ids >= 0]
+                done[rows[over], : tokens.shape[1]] = tokens[over]
                 rows, tokens, ranks, at, low = rows[~over], tokens[~over], ranks[~over], at[~over], low[~over]
                 if not len(rows):
                     break
@@ -164,20 +171,19 @@ class Encoder:
         """Encode pieces that aren't known yet, by length class."""
         raw = [p.encode() for p in pieces]
         lengths = np.array([len(r) for r in raw])
-        out: list[np.ndarray] = [self.single[:0]] * len(raw)
         classes = np.ceil(np.log2(np.maximum(lengths, 2)) * 2).astype(int)
         for c in np.unique(classes):
             rows = np.flatnonzero(classes == c)
             width = int(lengths[rows].max())
             if width > 128:
                 for r in rows:
-                    out[r] = self.merge_long(self.single[np.frombuffer(raw[r], np.uint8)])
+                    ids = self.merge_long(self.single[np.frombuffer(raw[r], np.uint8)])
+                    self.known[pieces[r]] = self.keep(ids, [len(ids)])[0]
                 continue
-            flat = np.frombuffer(b"".join(raw[r].ljust(width, b"\0") for r in rows), np.uint8).reshape(-1, width)
-            matrix = np.where(np.arange(width) < lengths[rows, None], self.single[flat], np.int32(-1))
-            for r, ids in zip(rows, self.merge_rows(matrix), strict=True):
-                out[r] = ids
-        self.known.update(zip(pieces, self.keep(np.concatenate(out), [len(o) for o in out]), strict=True))
+            flat = np.frombuffer(b"".join([raw[r].ljust(width, b"\0") for r in rows]), np.uint8).reshape(-1, width)
+            merged = self.merge_rows(np.where(np.arange(width) < lengths[rows, None], self.single[flat], np.int32(-1)))
+            held = merged >= 0
+            self.known.update(zip([pieces[r] for r in rows], self.keep(merged[held], held.sum(1)), strict=True))
 
     def slots(self, found: list[list[str]]) -> np.ndarray:
         """Slots of all pieces, encoding the new ones."""
@@ -186,7 +192,7 @@ class Encoder:
         return np.fromiter((self.known[p] for f in found for p in f), np.int64, sum(map(len, found)))
 
     def learn_spaced(self, runs: list[str]) -> None:
-        found = [self.pattern.findall(" " + r) for r in runs]
+        found = [[" " + r] if r.isalpha() else [" " + r[:-1], r[-1]] if r[-1:] in STOPS and r[:-1].isalpha() else self.pattern.findall(" " + r) for r in runs]
         slots = self.slots(found)
         ids, ends = gather(self.ids, self.ends, slots)
         ends = np.concatenate([[0], ends])[np.cumsum([0, *map(len, found)])]
@@ -198,7 +204,7 @@ class Encoder:
         A space always begins a piece, unless it stands before more white space or the end. So
         where no space does, the text is cut at spaces, and runs seen before need no matching.
         """
-        if len(self.ends) > REMEMBERED:
+        if self.filled > REMEMBERED:
             self.forget()
         heads, tails = [], []
         for text in texts:
