@@ -50,7 +50,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
     """One row of transformed statistics per text. Null and empty texts give the same finite row."""
     words = split(texts, fold=False)
     n = _by_row(np.ones(len(words.starts), np.int8), words.bounds)
-    edges = np.concatenate([words.starts, [len(words.data)]])[words.bounds]
+    edges = words.offsets
     many, hashes = np.maximum(n, 1), words.hashes()
     lengths = words.ends - words.starts
     letters = np.maximum(_by_row(_LETTER[words.data], edges), 1)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contentmill.llm import bpe, decontaminate, html_text, quality, toxicity
+from contentmill.llm import bpe, decontaminate, html_text, language, minhash, pii, quality, substrings, toxicity, vectors
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """log10 probability of every document by the mixing model and by word frequencies."""
+    return language.score_language(table(spark, source_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts and digests of all documents, encoded to token ids and decoded again."""
     return bpe.round_trip(table(spark, source_dir, "documents"))
@@ -21,6 +26,16 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.score_quality(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
 
 
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, and which one of each group is kept."""
+    return minhash.near_duplicates(table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one holds."""
+    return substrings.repeated_passages(table(spark, source_dir, "documents"))
+
+
 def page_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_pages(table(spark, source_dir, "pages"))
@@ -34,3 +49,13 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected severity of every document, and whether it is rejected as toxic."""
     return toxicity.score_toxicity(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return pii.personal_data(table(spark, source_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and group of every embedding, and which one of each group is kept."""
+    return vectors.near_vectors(table(spark, source_dir, "embeddings"))

@@ -54,15 +54,21 @@ def spans_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 @dataclass
 class Words:
-    """Words of some consecutive rows. bounds[i]:bounds[i+1] are the words of row i."""
+    """Words of some consecutive rows. bounds[i]:bounds[i+1] are the words of row i, and
+    offsets[i]:offsets[i+1] its bytes."""
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    offsets: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return spans_hash(_BYTE_VALUES[self.data], self.starts, self.ends)
+        return spans_hash(self.values(), self.starts, self.ends)
+
+    def values(self) -> np.ndarray:
+        """A 64-bit value for each byte, for spans_hash."""
+        return _BYTE_VALUES[self.data]
 
     def beginnings(self, lengths: range) -> list[tuple[np.ndarray, np.ndarray]]:
         """For the whole words, then for each length: hashes and numbers of the words that are
@@ -96,7 +102,7 @@ def split(texts: pa.Array, separators: bytes = SPACE, fold: bool = True) -> Word
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(first)
-    return Words(data, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets))
+    return Words(data, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets), offsets)
 
 
 def pieces(batch: pa.RecordBatch, column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
