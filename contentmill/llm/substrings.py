@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,23 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return hashes, words.bounds, starts, least[starts]
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, since all of them are dealt out twice."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        packed = [packer.compress((t.as_py() or "").encode()) for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(packed, pa.binary())], ["doc_id", "version", "packed"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with a column text, a few megabytes at a time."""
+    opener = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for part in pieces(batch, "packed", 1 << 20):
+            texts = pa.array([opener.decompress(p.as_buffer()).decode() for p in part.column("packed")], pa.string())
+            yield part.append_column("text", texts)
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The groups that each document's suffixes belong to, each once."""
     for batch in batches:
@@ -65,7 +83,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows of the same group, for the groups listed with each document."""
-    for batch in batches:
+    for batch in _unpack(batches):
         for part in pieces(batch, "text"):
             hashes, bounds, starts, group = _windows(part.column("text"))
             row = np.searchsorted(bounds, starts, "right") - 1
@@ -93,11 +111,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the words covered by the repeated windows listed with each document."""
-    for batch in batches:
+    for batch in _unpack(batches):
         for part in pieces(batch, "text"):
             counts, removed, kept = [], [], []
             for text, repeats in zip(part.column("text"), part.column("repeats"), strict=True):
-                words = [w for w in _BLANK.split((text.as_py() or "").encode()) if w]
+                words = [w for w in _BLANK.split(text.as_py().encode()) if w]
                 counts.append(len(words))
                 if repeats.is_valid and len(repeats):
                     first, n = (repeats.values.field(i).to_numpy() for i in (0, 1))
@@ -122,26 +140,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     row per input row. Null texts have no words. Rows without doc_id neither lose words nor cost
     others any. Repeated rows are treated alike.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("version"))
     unnamed, texts = texts.where("doc_id is null"), texts.where("doc_id is not null")
-    key = ["doc_id", "version"]
-    groups = stored(texts.mapInArrow(_groups, "doc_id long, version long, group long"), "groups")
+    key, packed = ["doc_id", "version"], "doc_id long, version int, packed binary"
+    groups = stored(texts.mapInArrow(_groups, "doc_id long, version int, group long"), "groups")
     shared = groups.groupBy("group").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     listed = groups.join(shared, "group").groupBy(*key).agg(F.collect_set("group").alias("groups"))
-    runs = texts.join(listed, key).select(*key, "text", "groups").mapInArrow(
-        _runs, "doc_id long, version long, run long, first int, nodes array<long>"
+    runs = texts.mapInArrow(_pack, packed).join(listed, key).select(*key, "packed", "groups").mapInArrow(
+        _runs, "doc_id long, version int, run long, first int, nodes array<long>"
     )
     runs = stored(runs, "runs")
     earliest = runs.groupBy("run").agg(F.min("doc_id").alias("low"))
     judged = runs.join(earliest, "run")
     whole = judged.where("low < doc_id").select(*key, "first", F.size("nodes").alias("n"))
     single = judged.where("low = doc_id").select(*key, "first", F.posexplode("nodes").alias("at", "node"))
+    single = single.select(*key, (F.col("first") + F.col("at")).alias("first"), "node")
     reached = single.groupBy("node").agg(F.min("doc_id").alias("low"))
-    single = single.join(reached, "node").where("low < doc_id").select(*key, (F.col("first") + F.col("at")).alias("first"), F.lit(1).alias("n"))
+    single = single.join(reached, "node").where("low < doc_id").select(*key, "first", F.lit(1).alias("n"))
     repeats = whole.union(single).groupBy(*key).agg(F.collect_list(F.struct("first", "n")).alias("repeats"))
     schema = "doc_id long, n_words long, n_removed long, text string"
     none = F.expr("cast(null as array<struct<first: int, n: int>>)").alias("repeats")
-    judged = texts.join(repeats, key, "left").select("doc_id", "text", "repeats").union(unnamed.select("doc_id", "text", none))
+    judged = texts.mapInArrow(_pack, packed).join(repeats, key, "left").select("doc_id", "packed", "repeats")
+    judged = judged.union(unnamed.mapInArrow(_pack, packed).select("doc_id", "packed", none))
     return judged.mapInArrow(_cut, schema)
 
 
