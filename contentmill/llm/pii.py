@@ -39,8 +39,8 @@ _CHECKS = {
         a -> a.sum % 10 = 0)""",
     "phone": "length(regexp_replace(m.value, '[^0-9]', '')) BETWEEN 9 AND 15",
 }
-#: A label's last mark and a value of at least four digits, which may go on after single spaces.
-_LABELLED = r"[:=#]\s{0,2}(?=(?:[^0-9\s]*+[0-9]){4})[A-Za-z0-9+(][A-Za-z0-9@._+()-]*(?:\x20[0-9()][0-9()-]*)*(?<=[A-Za-z0-9])"
+#: A label's last mark and a value with four digits or an @, which may go on after single spaces.
+_LABELLED = r"[:=#]\s{0,2}(?=(?:[^0-9\s]*+[0-9]){4}|[^\s@]*+@)[A-Za-z0-9+(][A-Za-z0-9@._+()-]*(?:\x20[0-9()][0-9()-]*)*(?<=[A-Za-z0-9])"
 _SPAN = "array<struct<kind: string, start: int, end: int>>"
 
 
