@@ -9,7 +9,7 @@ prefixes, so that no group of suffixes has to fit into one task:
    suffixes mostly share it, and groups that only one document reaches are leaves.
 2. In the other groups, runs of neighbouring suffixes are compared as a whole. A run that an earlier
    document holds as well is repeated.
-3. The suffixes of each remaining run are followed down to WINDOW words.
+3. Where a group holds different runs, their suffixes are followed down to WINDOW words.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows with a column text, a few megabytes at a time."""
     opener = zstandard.ZstdDecompressor()
     for batch in batches:
-        for part in pieces(batch, "packed", 1 << 20):
+        for part in pieces(batch, "packed", 1 << 19):
             texts = pa.array([opener.decompress(p.as_buffer()).decode() for p in part.column("packed")], pa.string())
             yield part.append_column("text", texts)
 
@@ -105,8 +105,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offsets = np.concatenate([[0], np.cumsum(end - begin)]).astype(np.int32)
             columns = [c.take(pa.array(row[begin])) for c in (part.column("doc_id"), part.column("version"))]
             first = (starts[begin] - bounds[row[begin]]).astype(np.int32)
-            columns += [pa.array(run), pa.array(first), pa.ListArray.from_arrays(pa.array(offsets), pa.array(nodes))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "run", "first", "nodes"])
+            columns += [pa.array(group[begin].view(np.int64)), pa.array(run), pa.array(first), pa.array((end - begin).astype(np.int32))]
+            columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(nodes)))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "group", "run", "first", "n", "nodes"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +148,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = groups.groupBy("group").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     listed = groups.join(shared, "group").groupBy(*key).agg(F.collect_set("group").alias("groups"))
     runs = texts.mapInArrow(_pack, packed).join(listed, key).select(*key, "packed", "groups").mapInArrow(
-        _runs, "doc_id long, version int, run long, first int, nodes array<long>"
+        _runs, "doc_id long, version int, group long, run long, first int, n int, nodes array<long>"
     )
     runs = stored(runs, "runs")
-    earliest = runs.groupBy("run").agg(F.min("doc_id").alias("low"))
-    judged = runs.join(earliest, "run")
-    whole = judged.where("low < doc_id").select(*key, "first", F.size("nodes").alias("n"))
-    single = judged.where("low = doc_id").select(*key, "first", F.posexplode("nodes").alias("at", "node"))
+    earliest = runs.groupBy("group", "run").agg(F.min("doc_id").alias("low"))
+    whole = runs.join(earliest, ["group", "run"]).where("low < doc_id").select(*key, "first", "n")
+    # Equal windows are in the same group, so a group of equal runs needs no closer look.
+    mixed = earliest.groupBy("group").agg(F.min("run").alias("a"), F.max("run").alias("b")).where("a < b").select("group")
+    single = runs.join(earliest.join(mixed, "group"), ["group", "run"]).where("low = doc_id")
+    single = single.select(*key, "first", F.posexplode("nodes").alias("at", "node"))
     single = single.select(*key, (F.col("first") + F.col("at")).alias("first"), "node")
     reached = single.groupBy("node").agg(F.min("doc_id").alias("low"))
     single = single.join(reached, "node").where("low < doc_id").select(*key, "first", F.lit(1).alias("n"))

@@ -105,7 +105,7 @@ def split(texts: pa.Array, separators: bytes = SPACE, fold: bool = True) -> Word
     return Words(data, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets), offsets)
 
 
-def pieces(batch: pa.RecordBatch, column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about size bytes of text each (one longer text stays whole)."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(lengths, dtype=np.int64) // size
