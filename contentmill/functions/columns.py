@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # optional spaces or tabs, optional sign, digits with an optional fraction, optional exponent.
 LEADING_NUMBER = r"^[ \t]*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 _INTEGER_TEXT = r"^[+-]?\d+$"
-_MAX_EXACT = 9.2e18
+# Doubles from here on are beyond the range of bigint.
+_BIGINT_LIMIT = 2.0 ** 63
 
 
 def _col(c) -> Column:
@@ -54,7 +55,7 @@ def coerce_integer(c, none_as_zero: bool = True) -> Column:
     """
     t = leading_number_text(c)
     num = t.try_cast("double")
-    whole = (num == F.floor(num)) & (F.abs(num) < _MAX_EXACT)
+    whole = (num == F.floor(num)) & (num >= -_BIGINT_LIMIT) & (num < _BIGINT_LIMIT)
     return (F.when(t == "", F.lit(0 if none_as_zero else None).cast("bigint"))
             .when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
             .when(whole, num.cast("bigint")))
@@ -108,20 +109,27 @@ def concat_with_timestamp(text, ts, sep: str = "_") -> Column:
     return F.concat(_col(text), F.lit(sep), F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss"))
 
 
-# Largest epoch second that still falls in year 9999.
-_MAX_EPOCH_SECONDS = 253402300799
+# Seconds after the epoch that a timestamp can hold, and days that a date can.
+_TIMESTAMP_SECONDS = 9.2e12
+_DATE_DAYS = 2147000000
 
 
 def epoch_to_date(c, tz: str = "UTC") -> Column:
     """Calendar date in ``tz`` of the instant N seconds after the epoch, N being the leading
-    number of the text (none gives 0). A negative N or a NULL text gives NULL."""
+    number of the text (none gives 0). A negative N or a NULL text gives NULL.
+
+    Instants too late for a timestamp get their date in UTC."""
     n = coerce_number(c)
-    ok = (n >= 0) & (n <= _MAX_EPOCH_SECONDS)
+    ok = (n >= 0) & (n < _TIMESTAMP_SECONDS)
+    days = F.floor(n / 86400)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc_wall = epoch + F.make_dt_interval(secs=F.when(ok, n).cast("decimal(18,6)"))
+    utc_wall = epoch + F.make_dt_interval(
+        days=F.when(ok, days).cast("int"), secs=F.when(ok, n - days * 86400).cast("decimal(18,6)"))
     local = utc_wall if tz.upper() in ("UTC", "Z", "+00:00") else \
         F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
-    return F.when(ok, F.to_date(local))
+    late = (n >= _TIMESTAMP_SECONDS) & (days < _DATE_DAYS)
+    return F.when(ok, F.to_date(local)).when(
+        late, F.date_add(F.lit("1970-01-01").cast("date"), F.when(late, days).cast("int")))
 
 
 def conform_to_schema(df: DataFrame, schema, defaults: Mapping[str, object] | None = None) -> DataFrame:

@@ -117,7 +117,7 @@ EMAIL_MAX = 255
 PASSWORD_MIN = 6
 # Well-formed address: no white space, one '@', 1-64 characters before it, and a domain of
 # non-empty labels with at least one dot.
-EMAIL_PATTERN = r"^[^\s@]{1,64}@[^\s@.]+(\.[^\s@.]+)+$"
+EMAIL_PATTERN = r"(?U)^[^\s@]{1,64}@[^\s@.]+(\.[^\s@.]+)+\z"
 
 
 def validate_accounts(requests: DataFrame, users: DataFrame, collation: str) -> DataFrame:

@@ -3,7 +3,6 @@ a DataFrame. These are the entry points a scheduler or the command line calls.""
 
 from __future__ import annotations
 
-import dataclasses
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -277,10 +276,9 @@ def validate_account_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     m = migration(spark, source_dir)
     users = m.user_rows
     out = scratch_path(spark, "account-findings")
-    query = start_account_validation(spark, source_dir, lambda: users, out,
+    query = start_account_validation(spark, f"{source_dir}/account_requests.parque[t]", lambda: users, out,
                                      checkpoint=scratch_path(spark, "account-stream"),
-                                     collation=m.cfg.email_collation,
-                                     file_pattern="account_requests.parquet")
+                                     collation=m.cfg.email_collation)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"account validation stream failed: {query.exception()}")
@@ -306,9 +304,9 @@ def cascade_delete_trashed_posts(spark: SparkSession, source_dir: str) -> DataFr
 def _run(spark: SparkSession, source_dir: str, groups) -> DataFrame:
     src = load_sources(spark, source_dir)
     root = scratch_path(spark, "migration")
-    if "users" not in groups:
-        convert.convert_users(spark, src, root, dataclasses.replace(REJECTING, allow_violations=True))
-    return convert.run_groups(spark, src, root, REJECTING, groups).summary
+    # Content needs the accounts' keys only, so their passwords aren't hashed for it.
+    users = None if "users" in groups else Migration(src, REJECTING).user_rows
+    return convert.run_groups(spark, src, root, REJECTING, groups, stored_users=users, raise_on_block=False).summary
 
 
 def convert_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,10 +320,10 @@ def convert_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def convert_posts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The posts group against a users table published first."""
+    """The posts group against the accounts' keys."""
     return _run(spark, source_dir, ("posts",))
 
 
 def convert_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The events group against a users table published first."""
+    """The events group against the accounts' keys."""
     return _run(spark, source_dir, ("events",))

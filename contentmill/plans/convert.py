@@ -31,7 +31,11 @@ SUMMARY_SCHEMA = "table string, rows bigint, violations bigint"
 
 
 class RunBlocked(RuntimeError):
-    """Raised after reporting when a run may not publish."""
+    """Raised after reporting when a run may not publish; ``result`` has its summary."""
+
+    def __init__(self, result: RunResult) -> None:
+        super().__init__(f"run {result.run_id} not published: {result.reason}")
+        self.result = result
 
 
 def row_violations(df: DataFrame, name: str) -> DataFrame:
@@ -76,12 +80,13 @@ class RunResult:
 
 def run_groups(spark: SparkSession, src: dict[str, DataFrame], root: str,
                cfg: MigrationConfig | None = None, groups=("users", "posts", "events"),
-               stored_users: DataFrame | None = None, raise_on_block: bool = False) -> RunResult:
+               stored_users: DataFrame | None = None, raise_on_block: bool = True) -> RunResult:
     """Run migration groups into ``root`` and publish them if nothing blocks.
 
     Targets are always built with corrupt payloads set aside, so the summary does not depend
     on ``on_error``; ``on_error="fail"`` and ``allow_violations=False`` only decide whether
-    the run publishes. Without the users group, ``stored_users`` (or the users table already
+    the run publishes. A run that may not publish raises ``RunBlocked`` unless
+    ``raise_on_block`` is off. Without the users group, ``stored_users`` (or the users table already
     published under ``root``) supplies the author keys.
     """
     cfg = cfg or MigrationConfig()
@@ -122,7 +127,7 @@ def run_groups(spark: SparkSession, src: dict[str, DataFrame], root: str,
                                            key=lambda r: order[r[0]]), SUMMARY_SCHEMA)
     result = RunResult(run_id, root, summary, reason is None, reason, paths)
     if raise_on_block and reason is not None:
-        raise RunBlocked(f"run {run_id} not published: {reason}")
+        raise RunBlocked(result)
     return result
 
 

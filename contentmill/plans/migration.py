@@ -218,12 +218,9 @@ class Migration:
 
     @cached_property
     def event_places(self) -> DataFrame:
-        """Venues as loaded with corrupt payload rows set aside (see ``venue_rejects``)."""
-        return self._event_places("reject")
-
-    def event_places_strict(self) -> DataFrame:
-        """Venues where a corrupt payload fails the job."""
-        return self._event_places("fail")
+        """Venues. A corrupt payload fails the job, or with ``on_error="reject"`` its row is set
+        aside (see ``venue_rejects``)."""
+        return self._event_places(self.cfg.on_error)
 
     def _events_detail(self, on_many: str) -> DataFrame:
         cfg = self.cfg
@@ -306,18 +303,15 @@ class Migration:
 
     @cached_property
     def events_enriched_detail(self) -> DataFrame:
-        return self._enrich(self.events_detail, "reject")
+        return self._enrich(self.events_detail, self.cfg.on_error)
 
     @cached_property
     def events(self) -> DataFrame:
-        """Events with dates, thumbnail, price, schedule and film data; a corrupt payload
-        leaves those NULL and is listed by ``listing_rejects``."""
+        """Events with dates, thumbnail, price, schedule and film data. A corrupt
+        payload fails the job, or with ``on_error="reject"`` leaves those NULL and is listed by
+        ``listing_rejects``."""
         return self.events_enriched_detail.select(*target_columns("events"))
 
-    def events_strict(self) -> DataFrame:
-        """Events where a corrupt payload fails the job."""
-        return self._enrich(self.events_base, "fail").select(*target_columns("events"))
-
     # ------------------------------------------------------------------ all
     def targets(self, groups=("users", "posts", "events")) -> dict[str, DataFrame]:
         out: dict[str, DataFrame] = {}

@@ -1,5 +1,6 @@
 """The golden site: every target compared with rows worked out by hand."""
 
+import dataclasses
 import datetime as dt
 import json
 
@@ -165,7 +166,7 @@ def test_corrupt_payload_rejected_or_failing(spark):
     assert m.events.filter("wp_id = 20").first()["price"] is None
     assert tuples(m.listing_rejects, "wp_id", "payload") == [(20, cut)]
     with pytest.raises(Exception, match="corrupt serialized value"):
-        m.events_strict().collect()
+        Migration(m.src, dataclasses.replace(CFG, on_error="fail")).events.collect()
 
 
 def test_missing_term_gives_null_names(spark):

@@ -50,12 +50,12 @@ def test_publish_all_or_nothing(spark, scratch):
     # A second run with a corrupt payload under on_error=fail publishes nothing.
     data = rows()
     data["wp_postmeta"] = [(i, p, k, v[:30] if k == "afisha-option" else v) for i, p, k, v in data["wp_postmeta"]]
-    failed = convert.convert_all(spark, frames(spark, data), scratch, cfg)
+    with pytest.raises(convert.RunBlocked) as blocked:
+        convert.convert_all(spark, frames(spark, data), scratch, cfg)
+    failed = blocked.value.result
     assert not failed.published and "corrupt" in failed.reason
     assert published_paths(spark, scratch) == before
     assert read_published(spark, scratch, "events").count() == 4
-    with pytest.raises(convert.RunBlocked):
-        convert.convert_all(spark, frames(spark, data), scratch, cfg, raise_on_block=True)
     # The same rows summarised either way.
     assert {r["table"]: r["rows"] for r in failed.summary.collect()} == \
         {r["table"]: r["rows"] for r in first.summary.collect()}
