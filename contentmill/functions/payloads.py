@@ -69,8 +69,9 @@ def _path(key: str) -> str:
 
 
 def as_variant(doc) -> Column:
-    """Parse JSON text into a VARIANT (NULL stays NULL)."""
-    return F.try_parse_json(F.col(doc) if isinstance(doc, str) else doc)
+    """Parse JSON text into a VARIANT (NULL stays NULL). Text that Spark cannot parse, such as values
+    nested over 1,000 deep, fails the job rather than losing its fields."""
+    return F.parse_json(F.col(doc) if isinstance(doc, str) else doc)
 
 
 def entry(doc_variant: Column, key: str) -> Column:
