@@ -99,6 +99,9 @@ def legacy_secret(df: DataFrame) -> Column:
     return concat_with_timestamp(df["name"], F.coalesce(df["created_at"], F.localtimestamp()))
 
 
+# Characters of every bcrypt hash.
+HASH_LENGTH = 60
+
 # Hashes per task at cost 10 (about 0.1 s each): a task stays near three minutes, so a lost
 # executor costs little rework. Each extra cost step doubles the time of a hash.
 HASHES_PER_TASK = 2_000

@@ -13,7 +13,7 @@ from contentmill.functions.credentials import hash_credentials
 from contentmill.operators.quality import cascade_delete, check_domain, check_required, check_unique
 from contentmill.operators.quality import check_bounds as check_bounds_of
 from contentmill.operators.quality import validate_accounts as check_accounts
-from contentmill.plans import audits, convert, navigation, payload_views
+from contentmill.plans import audits, convert, navigation, payload_views, site_views
 from contentmill.plans.migration import Migration
 from contentmill.schemas import TARGETS
 from contentmill.session import scratch_path
@@ -217,6 +217,21 @@ def export_users_public(spark: SparkSession, source_dir: str) -> DataFrame:
     return navigation.export_users_public(migration(spark, source_dir))
 
 
+def event_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many public listings of each event type run on any day."""
+    return site_views.event_calendar(migration(spark, source_dir).events)
+
+
+def media_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The image files that posts and events show and those that the old uploads hold."""
+    return site_views.media_manifest(migration(spark, source_dir))
+
+
+def legacy_redirects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The migrated post or event that answers each address of the old site."""
+    return site_views.legacy_redirects(migration(spark, source_dir))
+
+
 def rehash_passwords(spark: SparkSession, source_dir: str) -> DataFrame:
     """A new salted hash for every account from the legacy secret recipe, with a check that
     each hash verifies."""
@@ -229,7 +244,7 @@ def rehash_passwords(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def _targets(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return migration(spark, source_dir).targets()
+    return migration(spark, source_dir).targets(hashed=False)
 
 
 def check_required_targets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,7 +274,7 @@ def check_unique_emails(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All rule violations of a migration counted by table, column and rule."""
     m = migration(spark, source_dir)
-    return convert.quality_report(convert.target_violations(m.targets(), m.cfg.email_collation))
+    return convert.quality_report(convert.target_violations(m.targets(hashed=False), m.cfg.email_collation))
 
 
 def validate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

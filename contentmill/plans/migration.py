@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from contentmill.config import MigrationConfig
 from contentmill.functions.columns import (choose_fallback, coerce_number, epoch_to_date,
                                            flag_equals, recode_values, relativize_url)
-from contentmill.functions.credentials import hash_credentials, legacy_secret
+from contentmill.functions.credentials import HASH_LENGTH, hash_credentials, legacy_secret
 from contentmill.functions.payloads import (as_variant, decode_serialized_column, entry,
                                             empty_to_null, json_text, php_text, put_field,
                                             when_present)
@@ -84,7 +84,26 @@ class Migration:
         hashed = hash_credentials(base, self.secret(base), cost=self.cfg.cost)
         return hashed.select(*target_columns("users"))
 
+    @cached_property
+    def users_unhashed(self) -> DataFrame:
+        """``users`` for checks of nulls and lengths: text of a hash's length stands in for each
+        hash, so no hash is computed."""
+        base = self.user_rows
+        stand_in = F.when(self.secret(base).isNotNull(), F.lit("*" * HASH_LENGTH))
+        return base.withColumn("password", stand_in).select(*target_columns("users"))
+
     # ------------------------------------------------------------------ posts
+    def _content(self, kind: str) -> DataFrame:
+        """The wide columns of content rows of one kind. They are joined to keyed rows last, so
+        keys, links and audits never read or store them."""
+        return self.src["wp_posts"].filter(F.col("post_type") == F.lit(kind)).select(
+            F.col("ID").alias("wp_id"), F.col("post_title").alias("title"),
+            F.col("post_content").alias("content"), F.col("post_excerpt").alias("excerpt"),
+            recode_values("post_status", self.cfg.status_map).alias("status"),
+            F.col("post_name").alias("slug"),
+            flag_equals("comment_status", "open").alias("allow_comments"),
+            F.col("post_date").alias("created_at"), F.col("post_modified").alias("updated_at"))
+
     def _posts_detail(self, keep_all: bool) -> DataFrame:
         cfg = self.cfg
         posts = self.src["wp_posts"].filter(F.col("post_type") == F.lit("post"))
@@ -96,13 +115,8 @@ class Migration:
                                      default=cfg.default_key, matched="_author_matched")
         relative_old = relativize_url(F.col("old_thumb"), cfg.uploads_base_url)
         rows = authored.select(
-            F.col("ID").alias("wp_id"), "user_id", F.col("post_title").alias("title"),
-            F.col("post_content").alias("content"), F.col("post_excerpt").alias("excerpt"),
-            recode_values("post_status", cfg.status_map).alias("status"),
-            F.col("post_name").alias("slug"),
-            flag_equals("comment_status", "open").alias("allow_comments"),
+            F.col("ID").alias("wp_id"), "user_id",
             choose_fallback(F.col("_path"), relative_old).alias("thumbnail"),
-            F.col("post_date").alias("created_at"), F.col("post_modified").alias("updated_at"),
             F.when(coerce_number(F.col("_path")) != 0, F.lit("attachment"))
              .when(F.col("old_thumb").isNotNull(), F.lit("legacy_url"))
              .otherwise(F.lit("none")).alias("_thumbnail_source"),
@@ -111,30 +125,29 @@ class Migration:
 
     @cached_property
     def posts_detail(self) -> DataFrame:
+        """Keys, author, thumbnail and where they came from, for each row of ``posts``."""
         return self._posts_detail(self.cfg.keep_posts_without_thumbnail)
 
     @cached_property
     def posts(self) -> DataFrame:
-        return self.posts_detail.select(*target_columns("posts"))
+        return self.posts_detail.join(self._content("post"), "wp_id").select(*target_columns("posts"))
 
     @cached_property
     def posts_all(self) -> DataFrame:
         """Option: every 'post' row, with or without thumbnail metadata."""
-        return self._posts_detail(True).select(*target_columns("posts"))
+        return self._posts_detail(True).join(self._content("post"), "wp_id").select(*target_columns("posts"))
 
     def posts_chronological(self) -> DataFrame:
         """Stand-alone posts load: all 'post' rows, legacy author key, full legacy thumbnail
         URL (one row per stored URL), numbered by creation time."""
         posts = self.src["wp_posts"].filter(F.col("post_type") == F.lit("post"))
         rows = lookup_attribute(posts, self.src["wp_postmeta"], "ID", "thumbnail", "thumbnail")
-        out = rows.select(
-            F.col("ID").alias("wp_id"), F.col("post_author").alias("user_id"),
-            F.col("post_date").alias("created_at"), F.col("post_content").alias("content"),
-            F.col("post_title").alias("title"), F.col("post_excerpt").alias("excerpt"),
-            F.col("post_name").alias("slug"), F.col("post_modified").alias("updated_at"),
-            flag_equals("comment_status", "open").alias("allow_comments"),
-            recode_values("post_status", self.cfg.status_map).alias("status"), "thumbnail")
-        return assign_surrogate_keys(out, ["created_at", "wp_id", "thumbnail"], key="load_order")
+        narrow = rows.select(F.col("ID").alias("wp_id"), F.col("post_author").alias("user_id"),
+                             F.col("post_date").alias("created_at"), "thumbnail")
+        keyed = assign_surrogate_keys(narrow, ["created_at", "wp_id", "thumbnail"], key="load_order")
+        return keyed.join(self._content("post").drop("created_at"), "wp_id").select(
+            "load_order", "wp_id", "user_id", "created_at", "content", "title", "excerpt", "slug",
+            "updated_at", "allow_comments", "status", "thumbnail")
 
     # ------------------------------------------------------------------ terms
     def _dimension(self, kind: str, extra) -> DataFrame:
@@ -170,7 +183,7 @@ class Migration:
         return out.withColumn("parent", F.col("_p_id")).select(*target_columns("categories"))
 
     def _links(self, dim: DataFrame, right_out: str) -> DataFrame:
-        links = remap_links(self.src["wp_term_relationships"], "object_id", key_map(self.posts),
+        links = remap_links(self.src["wp_term_relationships"], "object_id", key_map(self.posts_detail),
                             "term_taxonomy_id", key_map(dim), "post_id", right_out)
         return assign_surrogate_keys(links, ["post_id", right_out])
 
@@ -234,25 +247,22 @@ class Migration:
                                       default=cfg.default_key, on_many=on_many, matched="_place_matched")
         rows = placed.select(
             F.col("ID").alias("wp_id"), "user_id", "event_place_id", "event_type_id",
-            F.col("post_title").alias("title"),
-            recode_values("post_status", cfg.status_map).alias("status"),
-            F.col("post_content").alias("content"), F.col("post_date").alias("created_at"),
-            F.col("post_modified").alias("updated_at"),
             "_author_matched", "_type_matched", "_place_matched",
             F.col("post_author").alias("_post_author"))
         return assign_surrogate_keys(rows, ["wp_id", "event_type_id", "event_place_id"])
 
     @cached_property
     def events_detail(self) -> DataFrame:
+        """Keys of each row of ``events``, and which of them matched."""
         return self._events_detail(self.cfg.on_many)
 
     @cached_property
     def events_base(self) -> DataFrame:
-        return self.events_detail.select(*BASE_EVENT_COLUMNS)
+        return self.events_detail.join(self._content("afisha"), "wp_id").select(*BASE_EVENT_COLUMNS)
 
     @cached_property
     def events_first_match(self) -> DataFrame:
-        return self._events_detail("first").select(*BASE_EVENT_COLUMNS)
+        return self._events_detail("first").join(self._content("afisha"), "wp_id").select(*BASE_EVENT_COLUMNS)
 
     def _listing_rows(self, on_error: str) -> DataFrame:
         """One row per listing id with metadata: its greatest value of each key, the decoded
@@ -301,22 +311,19 @@ class Migration:
                                 keep_if_null=("price", "schedule"))
         return patched
 
-    @cached_property
-    def events_enriched_detail(self) -> DataFrame:
-        return self._enrich(self.events_detail, self.cfg.on_error)
-
     @cached_property
     def events(self) -> DataFrame:
         """Events with dates, thumbnail, price, schedule and film data. A corrupt
         payload fails the job, or with ``on_error="reject"`` leaves those NULL and is listed by
         ``listing_rejects``."""
-        return self.events_enriched_detail.select(*target_columns("events"))
+        return self._enrich(self.events_base, self.cfg.on_error).select(*target_columns("events"))
 
     # ------------------------------------------------------------------ all
-    def targets(self, groups=("users", "posts", "events")) -> dict[str, DataFrame]:
+    def targets(self, groups=("users", "posts", "events"), hashed: bool = True) -> dict[str, DataFrame]:
+        """The targets of the groups by name; without ``hashed``, users are ``users_unhashed``."""
         out: dict[str, DataFrame] = {}
         if "users" in groups:
-            out["users"] = self.users
+            out["users"] = self.users if hashed else self.users_unhashed
         if "posts" in groups:
             out.update(posts=self.posts, tags=self.tags, tag_post=self.tag_post,
                        categories=self.categories, category_post=self.category_post)

@@ -18,7 +18,7 @@ SECRET_COLUMNS = ("password", "remember_token")
 
 def post_terms_nested(m: Migration) -> DataFrame:
     """Each migrated post with its tags and categories as sorted lists of (id, name, slug)."""
-    posts = m.posts.select(F.col("id").alias("post_id"))
+    posts = m.posts_detail.select(F.col("id").alias("post_id"))
     with_tags = related_entities(posts, m.tag_post, "post_id", "tag_id", m.tags, "id",
                                  ["id", "name", "slug"], "tags", source_key="post_id")
     return related_entities(with_tags, m.category_post, "post_id", "category_id", m.categories, "id",
@@ -60,9 +60,9 @@ def event_film_meta(events: DataFrame) -> DataFrame:
 
 def legacy_key_maps(m: Migration) -> DataFrame:
     """``(entity, id, wp_id)`` for every keyed target; not assumed unique in ``wp_id``."""
-    frames = [("users", m.user_rows), ("posts", m.posts), ("tags", m.tags),
+    frames = [("users", m.user_rows), ("posts", m.posts_detail), ("tags", m.tags),
               ("categories", m.categories), ("event_types", m.event_types),
-              ("event_places", m.event_places), ("events", m.events_base)]
+              ("event_places", m.event_places), ("events", m.events_detail)]
     parts = [df.select(F.lit(name).alias("entity"), "id", "wp_id") for name, df in frames]
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -103,6 +103,14 @@ def test_key_assignment_broadcasts_only_partition_offsets(spark, data_dir):
     assert df.select(F.max("id")).first()[0] == df.count()
 
 
+def test_keys_are_assigned_without_article_bodies(spark):
+    m = Migration(frames(spark), MigrationConfig(uploads_base_url=BASE, on_error="reject", cost=4))
+    for df in (m.posts_detail, m.events_detail):
+        assert not {"content", "title", "excerpt"} & set(df.columns)
+    assert "ArrowEvalPython" not in m.users_unhashed._jdf.queryExecution().executedPlan().toString()
+    assert [r[0] for r in m.users_unhashed.selectExpr("length(password)").collect()] == [60, 60]
+
+
 def test_hashing_partitions_grow_with_rows_and_cost(spark):
     small = spark.range(10)
     assert hashing_partitions(small) >= spark.sparkContext.defaultParallelism
