@@ -1,8 +1,12 @@
 """Group near-duplicate documents by MinHash with one permutation.
 
 One hash of each shingle puts it into a bin; a bin keeps its smallest hash, and an empty bin copies a
-random full one, chosen alike for all documents. Bands of bins are the buckets. A bucket offers only
+random full one, chosen alike for all documents. Bands of bins are the buckets. A bucket first offers
 edges to its first and last document, and every edge is confirmed on the full sets of shingles.
+
+Where such edges fail, as among documents that share a template, the bucket may hold further pairs. Its
+documents are then compared by their rarest shingles: two sets that are alike enough must share one of
+them, so that every pair of a bucket is linked over confirmed edges or ruled out.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentmill.llm.components import components, stored
@@ -88,6 +92,83 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "shingles"])
 
 
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are at least SIMILAR percent alike."""
+    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    both = F.size(F.array_intersect("x", "y"))
+    return pairs.join(left, "a").join(right, "b").where(100 * both >= SIMILAR * (F.size("x") + F.size("y") - both)).select("a", "b")
+
+
+def _grouped(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
+    """Rows with the group of one of their columns, which is the document itself if it has no links."""
+    known = groups.select(F.col("node").alias(node), F.col("component").alias("_known"))
+    return rows.join(known, node, "left").withColumn(name, F.coalesce("_known", node)).drop("_known")
+
+
+def _rare_shingles(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, as many as a set that is alike enough can't all lack.
+
+    Shingles within one group count as rarest, but lead to no other group and are left out. `left` is how
+    many shingles of the set come from this one on, so it bounds what two sets share if this is their first.
+    """
+    rows = _grouped(sets, groups, "doc_id", "component")
+    rows = rows.select("doc_id", "component", F.xxhash64("shingles").alias("set"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    times = rows.groupBy("shingle").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = rows.join(times.where("low < high").select("shingle", "times"), "shingle")
+    ranked = shared.groupBy("doc_id", "set", "size").agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("ranked"))
+    least = F.ceil(F.col("size") * SIMILAR / 100).cast("int")
+    first = ranked.where(F.size("ranked") >= least).select("doc_id", "size", F.size("ranked").alias("n"), F.posexplode(F.slice("ranked", F.lit(1), F.size("ranked") - least + 1)))
+    return first.select("doc_id", "size", (F.col("n") - F.col("pos")).alias("left"), F.col("col.shingle").alias("shingle"))
+
+
+def _may_be_alike(x: str, y: str) -> Column:
+    return F.expr(f"{100 + SIMILAR} * least({x}.left, {y}.left) >= {SIMILAR} * ({x}.size + {y}.size)")
+
+
+def _ends(rare: DataFrame) -> DataFrame:
+    """Pairs of each document with the first and the last one that has the same rare shingle."""
+    one = F.struct("doc_id", "size", "left")
+    ends = rare.groupBy("shingle").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.doc_id < high.doc_id")
+    stars = rare.select("shingle", one.alias("x")).join(ends, "shingle").select("x", F.explode(F.array("low", "high")).alias("y"))
+    return _ordered(stars.where(_may_be_alike("x", "y")))
+
+
+def _across(rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of documents of different groups that share a rare shingle and may be alike enough."""
+    rows = _grouped(rare, groups, "doc_id", "component").select("shingle", "component", F.struct("doc_id", "size", "left").alias("x"))
+    # The smaller set of a pair can only be alike enough if it has this much left.
+    fits = F.max(F.expr(f"{100 + SIMILAR} * x.left >= {2 * SIMILAR} * x.size"))
+    found = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), fits.alias("fits"), F.mode("component").alias("main"))
+    # One of the two is outside the shingle's largest group, so that group isn't compared with itself.
+    outside = rows.join(found.where("low < high and fits").select("shingle", "main"), "shingle").where("component != main")
+    others = rows.select("shingle", F.col("component").alias("other"), F.col("x").alias("y"))
+    return _ordered(outside.join(others, "shingle").where((F.col("component") != F.col("other")) & _may_be_alike("x", "y")))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).where("a > b").distinct()
+
+
+def _link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Groups of documents, from the pairs that buckets offer and all others that these leave open."""
+    links = stored(_confirmed(pairs, sets), "links")
+    groups = components(links)
+    apart = _grouped(_grouped(pairs, groups, "a", "of_a"), groups, "b", "of_b").where("of_a != of_b")
+    ends = stored(apart.select(F.explode(F.array("a", "b")).alias("a")).distinct(), "ends")
+    if ends.isEmpty():
+        return groups
+    # All documents of a bucket are paired with its ends.
+    near = pairs.union(pairs.select("b", "a")).join(ends, "a").select(F.col("b").alias("doc_id")).distinct()
+    rare = stored(_rare_shingles(sets.join(near, "doc_id", "left_semi"), groups), "rare-shingles")
+    if rare.isEmpty():
+        return groups
+    links = stored(links.union(_confirmed(_ends(rare), sets)), "links")
+    groups = components(links)
+    more = stored(_confirmed(stored(_across(rare, groups), "pairs"), sets), "links")
+    return groups if more.isEmpty() else components(links.union(more))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of shingles are at least SIMILAR percent alike, directly or over others.
 
@@ -109,11 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    links = pairs.join(left, "a").join(right, "b").where(100 * both >= SIMILAR * (F.size("x") + F.size("y") - both)).select("a", "b")
-    groups = components(links)
+    groups = _link(pairs, sets)
     first = nodes.select("digest", "first").join(groups, F.col("first") == F.col("node"), "left")
     first = first.select("digest", F.coalesce("component", "first").alias("component"))
     # Rows without shingles get a key of their own, so they don't meet in one task.
