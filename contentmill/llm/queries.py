@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contentmill.llm import bpe, decontaminate, html_text, language, minhash, pii, quality, substrings, toxicity, vectors
+from contentmill.llm import bpe, decontaminate, html_text, language, minhash, pii, quality, secrets, substrings, toxicity, vectors
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and group of every embedding, and which one of each group is kept."""
     return vectors.near_vectors(table(spark, source_dir, "embeddings"))
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passwords, tokens and keys left in every document."""
+    return secrets.secret_counts(table(spark, source_dir, "documents"))
