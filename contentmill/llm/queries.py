@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contentmill.llm import bpe, decontaminate, html_text, language, minhash, pii, quality, secrets, substrings, toxicity, vectors
+from contentmill.llm import bpe, decontaminate, divergence, html_text, language, minhash, pii, quality, secrets, substrings, toxicity, vectors
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passwords, tokens and keys left in every document."""
     return secrets.secret_counts(table(spark, source_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that each favours."""
+    return divergence.audit_sources(table(spark, source_dir, "documents"))
