@@ -1,4 +1,4 @@
-"""Following chains of references, such as parents of parents, to the first row of interest."""
+"""Following chains of references, such as parents of parents: to the first row of interest, or to all."""
 
 from __future__ import annotations
 
@@ -33,3 +33,27 @@ def nearest_ends(links: DataFrame, ends: DataFrame) -> DataFrame:
         still_open = jumps.where("not found").count()
         steps *= 2
     return jumps.where("found").drop("found")
+
+
+def ancestors(links: DataFrame) -> DataFrame:
+    """``(node, ancestor, hops)`` for each row that is reached from a node by following ``links`` once or
+    more, with the fewest steps that lead there.
+
+    ``links`` has at most one row ``(node, next)`` per node. On a circle every node is an ancestor of
+    itself. Each round doubles the steps taken, so the rounds grow with the logarithm of the longest chain;
+    the result has as many rows as the chains have steps in all.
+    """
+    checkpoint_dir(links.sparkSession)
+    jumps = links.select("node", "next").checkpoint()
+    known = jumps.select("node", F.col("next").alias("ancestor"), F.lit(1).cast("bigint").alias("hops"))
+    found, steps = known.count(), 1
+    while True:
+        onward = known.select(F.col("node").alias("_at"), F.col("ancestor"), F.col("hops"))
+        more = jumps.join(onward, F.col("next") == F.col("_at")).select("node", "ancestor", (F.col("hops") + steps).alias("hops"))
+        known = known.unionByName(more).groupBy("node", "ancestor").agg(F.min("hops").alias("hops")).checkpoint()
+        before, found = found, known.count()
+        if found == before:
+            return known
+        ahead = jumps.select(F.col("node").alias("_at"), F.col("next").alias("_to"))
+        jumps = jumps.join(ahead, F.col("next") == F.col("_at")).select("node", F.col("_to").alias("next")).checkpoint()
+        steps *= 2

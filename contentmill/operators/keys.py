@@ -65,6 +65,37 @@ def assign_surrogate_keys(df: DataFrame, order_by, key: str = "id", start: int =
     return keyed.select(new_key, *[F.col(c) for c in cols if c != key])
 
 
+def keep_surrogate_keys(df: DataFrame, stored: DataFrame, match: str, order: str, last: int,
+                        key: str = "id") -> DataFrame:
+    """Number rows as ``stored`` does (columns ``key``, ``match`` and ``order``), and new ones from
+    ``last + 1`` on, by ``match``, then ``order``.
+
+    Rows that share ``match`` are paired by their rank in ``order`` (NULLs first), so a row keeps its
+    key when other columns change. Keys of rows that are gone are not given out again.
+    """
+    rank = F.row_number().over(Window.partitionBy(match).orderBy(F.col(order).asc_nulls_first()))
+    by_key = F.row_number().over(Window.partitionBy(match).orderBy(F.col(order).asc_nulls_first(), key))
+    old = stored.select(match, F.col(key).alias(key), by_key.alias("_rank"))
+    paired = df.drop(key).withColumn("_rank", rank).join(old, [match, "_rank"], "left").drop("_rank")
+    added = assign_surrogate_keys(paired.filter(F.col(key).isNull()), [match, order], key, last + 1)
+    return paired.filter(F.col(key).isNotNull()).unionByName(added)
+
+
+def running_total(df: DataFrame, order_by, value: str, out: str, chunk: int = 4096) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to this one in ``order_by`` order.
+
+    Sums run within chunks of consecutive rows, and only one row per chunk takes part in the sum over
+    chunks.
+    """
+    placed = assign_surrogate_keys(df, order_by, "_place").withColumn("_chunk", F.expr(f"_place div {chunk}"))
+    chunks = placed.groupBy(F.col("_chunk").alias("_at")).agg(F.sum(value).alias("_sum"))
+    before = Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("_at", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy("_chunk").orderBy("_place"))
+    return placed.join(chunks, F.col("_chunk") == F.col("_at")).withColumn(out, F.col("_before") + within) \
+        .select(*df.columns, out)
+
+
 def order_for_load(df: DataFrame, by, tie_break=()) -> DataFrame:
     """Rows in load order (ascending, NULLs first); the same order can be given to
     :func:`assign_surrogate_keys` to expose it as a key column."""

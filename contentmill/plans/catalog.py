@@ -13,10 +13,11 @@ from contentmill.functions.credentials import hash_credentials
 from contentmill.operators.quality import cascade_delete, check_domain, check_required, check_unique
 from contentmill.operators.quality import check_bounds as check_bounds_of
 from contentmill.operators.quality import validate_accounts as check_accounts
-from contentmill.plans import audits, convert, navigation, payload_views, site_views
+from contentmill.plans import audits, convert, navigation, payload_views, site_views, upkeep
 from contentmill.plans.migration import Migration
 from contentmill.schemas import TARGETS
 from contentmill.session import scratch_path
+from contentmill.sources.sinks import publish_catalog
 from contentmill.sources.tables import load_sources, scan_table
 from contentmill.streaming.accounts import read_findings, start_account_validation
 
@@ -342,3 +343,41 @@ def convert_posts(spark: SparkSession, source_dir: str) -> DataFrame:
 def convert_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """The events group against the accounts' keys."""
     return _run(spark, source_dir, ("events",))
+
+
+# ---------------------------------------------------------------- upkeep of published tables
+
+def category_tree_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category with its path of names and the posts filed under it or below it."""
+    return upkeep.category_tree_totals(migration(spark, source_dir))
+
+
+def remove_category_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close the category with the most categories below it: publish the migrated categories and their links
+    to a new folder, remove that branch there, and return the removed rows."""
+    m, root = migration(spark, source_dir), scratch_path(spark, "sections")
+    tables = {"categories": m.categories_remapped_parent, "category_post": m.category_post}
+    categories = upkeep.publish_tables(spark, root, tables)["categories"]
+    sizes = upkeep.category_branches(categories)[0].groupBy("id").count()
+    return upkeep.remove_category_branch(spark, root, sizes.orderBy(F.desc("count"), "id").limit(1))
+
+
+def register_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts created from the valid sign-up requests, added to a published copy of the migrated users."""
+    root = scratch_path(spark, "accounts")
+    upkeep.publish_tables(spark, root, {"users": migration(spark, source_dir).users})
+    return upkeep.register_accounts(spark, scan_table(spark, source_dir, "account_requests"), root, REJECTING)
+
+
+def load_signup_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All deliveries of sign-up requests loaded into a new store, each batch once."""
+    return upkeep.load_signup_batches(spark, scan_table(spark, source_dir, "signup_deliveries"),
+                                      scratch_path(spark, "signups"), REJECTING)
+
+
+def publish_target_catalog(spark: SparkSession, source_dir: str, database: str = "site") -> DataFrame:
+    """The nine targets as catalog tables, replacing earlier ones, and a description of every column."""
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{scratch_path(spark, database)}'")
+    publish_catalog(spark, migration(spark, source_dir).targets(), database)
+    return upkeep.describe_tables({name: spark.table(f"`{database}`.`{name}`") for name in TARGETS})

@@ -26,7 +26,7 @@ from contentmill.functions.credentials import HASH_LENGTH, hash_credentials, leg
 from contentmill.functions.payloads import (as_variant, decode_serialized_column, entry,
                                             empty_to_null, json_text, php_text, put_field,
                                             when_present)
-from contentmill.operators.keys import (assign_surrogate_keys, key_map, links_to_foreign_key,
+from contentmill.operators.keys import (assign_surrogate_keys, keep_surrogate_keys, key_map, links_to_foreign_key,
                                         remap_foreign_key, remap_links)
 from contentmill.operators.reshape import (attach_attributes, extract_dimension, lookup_attribute,
                                            pivot_attributes, require_attributes, resolve_reference,
@@ -50,14 +50,19 @@ class Migration:
     """All targets of one migration run over one set of source frames.
 
     ``src`` maps source table names to DataFrames. ``stored_users`` (``id``, ``wp_id``) lets
-    the posts or events group run alone against a users table loaded earlier.
+    the posts or events group run alone against a users table loaded earlier. With ``stored_posts``
+    (``id``, ``wp_id``, ``thumbnail``) posts keep the keys they have there, and new ones follow
+    ``last_post``, the highest key given out so far.
     """
 
     def __init__(self, src: dict[str, DataFrame], cfg: MigrationConfig | None = None,
-                 stored_users: DataFrame | None = None):
+                 stored_users: DataFrame | None = None, stored_posts: DataFrame | None = None,
+                 last_post: int = 0):
         self.src = src
         self.cfg = cfg or MigrationConfig()
         self._stored_users = stored_users
+        self._stored_posts = stored_posts
+        self._last_post = last_post
 
     # ------------------------------------------------------------------ users
     @cached_property
@@ -121,6 +126,8 @@ class Migration:
              .when(F.col("old_thumb").isNotNull(), F.lit("legacy_url"))
              .otherwise(F.lit("none")).alias("_thumbnail_source"),
             "_author_matched", F.col("post_author").alias("_post_author"))
+        if self._stored_posts is not None:
+            return keep_surrogate_keys(rows, self._stored_posts, "wp_id", "thumbnail", self._last_post)
         return assign_surrogate_keys(rows, ["wp_id", "thumbnail"])
 
     @cached_property
@@ -182,18 +189,19 @@ class Migration:
         out = cats.join(by_term, (F.col("parent") == F.col("_p_term")) & (F.col("parent") != 0), "left")
         return out.withColumn("parent", F.col("_p_id")).select(*target_columns("categories"))
 
-    def _links(self, dim: DataFrame, right_out: str) -> DataFrame:
+    def links(self, dim: DataFrame, right_out: str) -> DataFrame:
+        """Links from posts to the rows of a keyed dimension, such as tags."""
         links = remap_links(self.src["wp_term_relationships"], "object_id", key_map(self.posts_detail),
                             "term_taxonomy_id", key_map(dim), "post_id", right_out)
         return assign_surrogate_keys(links, ["post_id", right_out])
 
     @cached_property
     def tag_post(self) -> DataFrame:
-        return self._links(self.tags, "tag_id").select(*target_columns("tag_post"))
+        return self.links(self.tags, "tag_id").select(*target_columns("tag_post"))
 
     @cached_property
     def category_post(self) -> DataFrame:
-        return self._links(self.categories, "category_id").select(*target_columns("category_post"))
+        return self.links(self.categories, "category_id").select(*target_columns("category_post"))
 
     # ------------------------------------------------------------------ events
     @cached_property

@@ -34,6 +34,8 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "wp_place_afishameta": _struct(("place_afisha_id", L), ("meta_value", S)),
     "account_requests": _struct(("request_id", L), ("name", S), ("email", S), ("password", S),
                                 ("password_confirmation", S), ("submitted_at", TS)),
+    "signup_deliveries": _struct(("batch_id", L), ("landed_at", TS), ("request_id", L), ("name", S), ("email", S),
+                                 ("password", S), ("password_confirmation", S), ("submitted_at", TS)),
 }
 
 MIGRATION_SOURCES = ("wp_users", "wp_posts", "wp_postmeta", "wp_terms", "wp_term_taxonomy",
@@ -63,6 +65,7 @@ class TableSpec:
     signed_ints: tuple[str, ...] = ()
     references: tuple[tuple[str, str], ...] = ()
     has_status: bool = False
+    defaults: dict[str, object] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -99,7 +102,8 @@ TARGETS: dict[str, TableSpec] = {spec.name: spec for spec in [
                                ("thumbnail", S), ("created_at", TS), ("updated_at", TS)),
               nullable=("excerpt", "thumbnail", "created_at", "updated_at"),
               max_chars={"slug": 200}, text_columns=("excerpt", "thumbnail"),
-              unbounded=("content",), has_status=True),
+              unbounded=("content",), has_status=True,
+              defaults={"status": "public", "allow_comments": True}),
     TableSpec("tags", _struct(("id", L), ("wp_id", L), ("name", S), ("slug", S))),
     TableSpec("tag_post", _struct(("id", L), ("post_id", L), ("tag_id", L)),
               references=(("post_id", "posts"), ("tag_id", "tags"))),
@@ -121,7 +125,8 @@ TARGETS: dict[str, TableSpec] = {spec.name: spec for spec in [
               nullable=("startDate", "endDate", "price", "schedule", "thumbnail", "meta",
                         "created_at", "updated_at"),
               text_columns=("schedule", "content", "thumbnail", "meta"),
-              signed_ints=("wp_id", "user_id", "event_place_id", "event_type_id"), has_status=True),
+              signed_ints=("wp_id", "user_id", "event_place_id", "event_type_id"), has_status=True,
+              defaults={"status": "public", "event_place_id": 1, "event_type_id": 1}),
 ]}
 
 # Load order: parents before the links that point at them.

@@ -12,9 +12,11 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contentmill.functions.columns import conform_to_schema
 from contentmill.schemas import TARGETS, TableSpec
 
 
@@ -51,8 +53,9 @@ def append_rows(df: DataFrame, path: str, columns: list[str] | None = None,
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Select the target's columns in order, cast to the declared types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    """The target's columns in order, taken by name and cast to the declared types; omitted ones get
+    their declared default, or NULL."""
+    return conform_to_schema(df, spec.schema, spec.defaults)
 
 
 def new_run_id() -> str:
@@ -61,46 +64,97 @@ def new_run_id() -> str:
 
 
 def stage_tables(tables: dict[str, DataFrame], root: str, run_id: str) -> dict[str, str]:
-    """Write each table under ``root/runs/<run_id>/<table>``; nothing is published yet."""
+    """Write each table under ``root/runs/<run_id>/<table>``; nothing is published yet. Targets get
+    their declared columns and types."""
     paths = {}
     for name, df in tables.items():
         path = f"{root.rstrip('/')}/runs/{run_id}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        (conform(df, TARGETS[name]) if name in TARGETS else df).write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
 
 
-def publish(spark: SparkSession, root: str, run_id: str, tables: dict[str, str]) -> None:
-    """Make a staged run current by writing its manifest (one small committed file)."""
+MANIFEST = "run_id string, committed_at string, table string, path string, appended boolean"
+
+
+def publish(spark: SparkSession, root: str, run_id: str, tables: dict[str, str],
+            append: bool = False) -> None:
+    """Make a staged run current by writing its manifest (one small committed file). Its tables
+    replace the published ones, or with ``append`` add their rows to them."""
     committed = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
-    rows = [(run_id, committed, name, path) for name, path in tables.items()]
-    (spark.createDataFrame(rows, "run_id string, committed_at string, table string, path string")
+    rows = [(run_id, committed, name, path, append) for name, path in tables.items()]
+    (spark.createDataFrame(rows, MANIFEST)
      .coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/manifests/{run_id}"))
 
 
+def published_parts(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Paths that make up each published table under ``root`` (empty if none): that of the newest
+    run that replaced the table, and those of later runs that added rows to it."""
+    try:
+        m = spark.read.schema(MANIFEST).json(f"{root.rstrip('/')}/manifests/*")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    parts: dict[str, list[str]] = {}
+    # One row per run and table.
+    for r in m.orderBy("committed_at", "run_id").collect():
+        parts[r["table"]] = [*parts.get(r["table"], []), r["path"]] if r["appended"] else [r["path"]]
+    return parts
+
+
 def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Table paths of the newest published run under ``root`` (empty if none).
+    """The newest path of each published table under ``root`` (empty if none).
 
     Tables missing from the newest manifest (a group published alone) are taken from the
     newest earlier manifest that has them.
     """
-    try:
-        m = spark.read.schema("run_id string, committed_at string, table string, path string") \
-            .json(f"{root.rstrip('/')}/manifests/*")
-    except Exception:
-        return {}
-    from pyspark.sql import Window
-    w = Window.partitionBy("table").orderBy(F.col("committed_at").desc(), F.col("run_id").desc())
-    latest = m.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
-    # One row per target table: a bounded, tiny result.
-    return {r["table"]: r["path"] for r in latest.select("table", "path").collect()}
+    return {name: paths[-1] for name, paths in published_parts(spark, root).items()}
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    paths = published_paths(spark, root)
-    if table not in paths:
+    parts = published_parts(spark, root)
+    if table not in parts:
         raise FileNotFoundError(f"no published '{table}' under {root}")
-    return spark.read.parquet(paths[table])
+    return spark.read.parquet(*parts[table])
+
+
+# ---------------------------------------------------------------- catalog tables
+
+def _declaration(spec: TableSpec) -> str:
+    def literal(value) -> str:
+        return f"'{value}'" if isinstance(value, str) else str(value)
+
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" +
+                     (f" DEFAULT {literal(spec.defaults[f.name])}" if f.name in spec.defaults else "")
+                     for f in spec.schema.fields)
+
+
+def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], database: str,
+                    buckets: int | None = None) -> None:
+    """Load targets into catalog tables of their names, in place of earlier ones.
+
+    The tables declare columns, types and defaults. Rows are bucketed and sorted: links by the first
+    table they point at, others by their key, so joins along that link need no shuffle. All tables
+    are loaded beside the old ones before any of them is replaced.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, df in tables.items():
+        spec, new = TARGETS[name], f"`{database}`.`{name}__new`"
+        key = spec.references[0][0] if spec.references else "id"
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
+        spark.sql(f"CREATE TABLE {new} ({_declaration(spec)}) USING parquet "
+                  f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS")
+        conform(df, spec).repartition(buckets, key).write.insertInto(new)
+    for name in tables:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"ALTER TABLE `{database}`.`{name}__new` RENAME TO `{database}`.`{name}`")
+
+
+def append_to_catalog(df: DataFrame, database: str, table: str) -> None:
+    """Add rows to a target's catalog table; columns are matched by name, and omitted ones get
+    their declared default, or NULL."""
+    conform(df, TARGETS[table]).write.insertInto(f"`{database}`.`{table}`")
 
 
 # ---------------------------------------------------------------- relational targets
@@ -201,6 +255,6 @@ def reload_jdbc_targets(spark: SparkSession, tables: dict[str, DataFrame], targe
 def reload_published_to_jdbc(spark: SparkSession, root: str, target: JdbcTarget,
                              names=None) -> DataFrame:
     """Load the newest published run under ``root`` into the relational target."""
-    paths = published_paths(spark, root)
-    names = [n for n in (names or TARGETS) if n in paths]
-    return reload_jdbc_targets(spark, {n: spark.read.parquet(paths[n]) for n in names}, target)
+    parts = published_parts(spark, root)
+    names = [n for n in (names or TARGETS) if n in parts]
+    return reload_jdbc_targets(spark, {n: spark.read.parquet(*parts[n]) for n in names}, target)

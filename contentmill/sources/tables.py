@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,14 +50,28 @@ def scan_table(spark: SparkSession, source, table: str,
 
 
 def scan_query(spark: SparkSession, source, sql: str) -> DataFrame:
-    """Read the result of a SELECT: pushed to the database for JDBC, run by Spark over
-    temporary views for snapshots. The result stays distributed."""
+    """Read the result of a SELECT: pushed to the database for JDBC, run by Spark for a folder of
+    ``<table>.parquet`` snapshots. The result stays distributed.
+
+    For a folder the query runs in a session of its own, whose only views are the folder's source
+    tables, so several snapshots can be queried side by side.
+    """
     if isinstance(source, JdbcSource):
         reader = spark.read.format("jdbc").option("url", source.url).option("query", sql)
         for k, v in source.properties.items():
             reader = reader.option(k, v)
         return reader.load()
-    return spark.sql(sql)
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    for table in SOURCE_SCHEMAS:
+        try:
+            scan_table(session, source, table).createOrReplaceTempView(table)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return session.sql(sql)
 
 
 def load_sources(spark: SparkSession, source, tables=MIGRATION_SOURCES) -> dict[str, DataFrame]:
