@@ -9,7 +9,8 @@ BLOCK = 256
 
 def matches(pattern: str, text: str = "text") -> str:
     """SQL for an array of all matches of a pattern that matches no empty text: value, start in code
-    points, and before, the text between a match and the last one. The pattern is in Java's syntax."""
+    points, before (the text between it and the last match) and behind (up to the next). The pattern is in
+    Java's syntax."""
     add = "0, (a, n) -> a + n"
     # Each array of one struct names its fields, so that they are computed once.
     return f"""transform(transform(transform(
@@ -18,6 +19,6 @@ def matches(pattern: str, text: str = "text") -> str:
             'lengths', transform(z.found, (v, i) -> char_length(z.parts[i]) + char_length(v)))),
         z -> named_struct('found', z.found, 'parts', z.parts, 'lengths', z.lengths,
             'blocks', transform(sequence(0, size(z.found) div {BLOCK}), b -> aggregate(slice(z.lengths, int(b) * {BLOCK} + 1, {BLOCK}), {add})))),
-        z -> transform(z.found, (v, i) -> named_struct('value', v, 'before', z.parts[i],
+        z -> transform(z.found, (v, i) -> named_struct('value', v, 'before', z.parts[i], 'behind', z.parts[i + 1],
             'start', aggregate(slice(z.blocks, 1, int(i div {BLOCK})), {add}) + char_length(z.parts[i])
                 + aggregate(slice(z.lengths, int(i div {BLOCK}) * {BLOCK} + 1, i % {BLOCK}), {add}))))[0]"""
