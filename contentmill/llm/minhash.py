@@ -92,12 +92,52 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "shingles"])
 
 
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges from the documents of each bucket to its first and last one, from the sorted buckets of one
+    task. Documents of the first and last bucket are listed with it instead, as these may go on in other tasks."""
+    table = pa.Table.from_batches(batches)
+    if not table.num_rows:
+        return
+    bucket, doc = (table.column(c).to_numpy() for c in ("bucket", "first"))
+    outer = (bucket == bucket[0]) | (bucket == bucket[-1])
+    here, inner = doc[outer], doc[~outer]
+    starts = np.flatnonzero(np.diff(bucket[~outer], prepend=bucket[0]))
+    sizes = np.diff(np.append(starts, len(inner)))
+    more = np.repeat(sizes > 2, sizes)
+    ends = [np.repeat(inner[at], sizes) for at in (starts, starts + sizes - 1)]
+    pairs = np.concatenate([np.stack([np.maximum(inner, e), np.minimum(inner, e), more], 1) for e in ends])
+    pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+    columns = [np.append(pairs[:, 0], here), np.append(pairs[:, 1], here), np.append(pairs[:, 2] > 0, here < here)]
+    keys = pa.array([*[None] * len(pairs), *bucket[outer].tolist()], pa.int64())
+    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), keys], ["a", "b", "more", "bucket"])
+
+
+def _bucket_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each document of a bucket with its ends, and whether it may hold more than these two.
+    Buckets are dealt out by range, so that one with very many documents is split."""
+    dealt = buckets.repartitionByRange("bucket", "first").sortWithinPartitions("bucket", "first")
+    offers = stored(dealt.mapInArrow(_offers, "a long, b long, more boolean, bucket long"), "offers")
+    outer = offers.where("bucket is not null").select("bucket", F.col("a").alias("x"))
+    # At most two buckets per task.
+    ends = outer.groupBy("bucket").agg(F.min("x").alias("low"), F.max("x").alias("high"), (F.count("*") > 2).alias("more"))
+    stars = outer.join(F.broadcast(ends), "bucket").select("x", F.explode(F.array("low", "high")).alias("end"), "more")
+    stars = stars.select(F.greatest("x", "end").alias("a"), F.least("x", "end").alias("b"), "more")
+    pairs = offers.where("bucket is null").select("a", "b", "more").union(stars)
+    return pairs.where("a > b").groupBy("a", "b").agg(F.max("more").alias("more"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sets are at least SIMILAR percent alike."""
+    # Sets of too different sizes can't be, and only the others are moved.
+    size = lambda name, n: sets.select(F.col("doc_id").alias(name), F.col("n").alias(n))
+    fitting = pairs.join(size("a", "m"), "a").join(size("b", "n"), "b").where(100 * F.least("m", "n") >= SIMILAR * F.greatest("m", "n"))
+    fitting = stored(fitting.select("a", "b").distinct(), "fitting")
+    needed = stored(fitting.select(F.col("a").alias("doc_id")).union(fitting.select("b")).distinct(), "needed")
+    sets = sets.join(needed, "doc_id", "left_semi")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= SIMILAR * (F.size("x") + F.size("y") - both)).select("a", "b")
+    return fitting.join(left, "a").join(right, "b").where(100 * both >= SIMILAR * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
 def _grouped(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
@@ -154,6 +194,8 @@ def _link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Groups of documents, from the pairs that buckets offer and all others that these leave open."""
     links = stored(_confirmed(pairs, sets), "links")
     groups = components(links)
+    # A bucket of two documents has nothing left to compare.
+    pairs = pairs.where("more").select("a", "b")
     apart = _grouped(_grouped(pairs, groups, "a", "of_a"), groups, "b", "of_b").where("of_a != of_b")
     ends = stored(apart.select(F.explode(F.array("a", "b")).alias("a")).distinct(), "ends")
     if ends.isEmpty():
@@ -184,12 +226,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
     nodes = stored(same.agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands")), "nodes")
     buckets = nodes.select("first", F.explode("bands").alias("bucket"))
-    ends = buckets.groupBy("bucket").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
-    stars = buckets.join(ends, "bucket").select("first", F.explode(F.array("low", "high")).alias("end"))
-    pairs = stars.select(F.greatest("first", "end").alias("a"), F.least("first", "end").alias("b")).where("a > b").distinct()
-    pairs = stored(pairs, "pairs")
+    pairs = stored(_bucket_pairs(buckets), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
+    sets = stored(sets.withColumn("n", F.size("shingles")), "sets")
     groups = _link(pairs, sets)
     first = nodes.select("digest", "first").join(groups, F.col("first") == F.col("node"), "left")
     first = first.select("digest", F.coalesce("component", "first").alias("component"))
