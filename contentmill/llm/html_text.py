@@ -2,13 +2,15 @@
 
 Every paragraph gives points for its length and its commas to the elements around it, less the share
 of its text that is links. The element with the most points holds the article; siblings that read
-like a part of it are kept as well.
+like a part of it are kept as well. Elements whose names speak of adverts, comments or the like are judged once
+they are read: one that holds the article is only a wrapper.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +28,7 @@ _RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe"
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: Elements that never hold article text. A header within an article does.
-_OUTSIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "head", "svg", "object", "menu"}
+_OUTSIDE = {"nav", "footer", "aside", "button", "select", "dialog", "head", "svg", "object", "menu"}
 #: Words in a class, id or role that mark what isn't article text.
 _MARKS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus "
@@ -34,6 +36,7 @@ _MARKS = set(
     "reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget contentinfo complementary".split()
 )
 _ARTICLE = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CLOSED_BY_BLOCK = {"p"}
 _SAME_CLOSES = {"li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -53,7 +56,8 @@ class _Page:
         self.blocks: list[tuple[int, str, float]] = []
         self.stack = [0]  # open block elements
         self.text: list[str] = []
-        self.linked = self.links = self.skipped = 0
+        self.doubtful: list[int] = []  # elements that may be no part of the article
+        self.linked = self.links = 0
         self.read(html)
 
     def flush(self) -> None:
@@ -97,7 +101,7 @@ class _Page:
                 if tag == "a":
                     self.links = 0 if closing else 1
             elif tag in _VOID:
-                self.text.append(" ")
+                self.text.append("" if tag == "wbr" else " ")
                 if tag == "hr":
                     self.flush()
             elif closing:
@@ -110,10 +114,12 @@ class _Page:
             else:
                 self.open(tag)
                 inside = any(self.tags[n] in _ARTICLE for n in self.stack)
-                if tag in _OUTSIDE or tag == "header" and not inside or tag not in {"html", "body", *_ARTICLE} and _marked(attributes):
+                if tag in _OUTSIDE or tag == "header" and not inside:
                     self.close(len(self.stack) - 1)
                     if not attributes.endswith("/"):
                         skip = (tag, 1)
+                elif tag == "form" or tag not in {"html", "body", *_ARTICLE} and _marked(attributes):
+                    self.doubtful.append(self.stack[-1])
         self.close(0)
 
     def open(self, tag: str) -> None:
@@ -126,14 +132,40 @@ class _Page:
         self.ends.append(0)
         self.stack.append(len(self.tags) - 1)
 
+    def totals(self, value) -> list[float]:
+        """Running sums over the elements of a value of their own blocks; totals[end + 1] - totals[n] is that
+        of element n with all it holds."""
+        own = [0.0] * len(self.tags)
+        for node, text, linked in self.blocks:
+            own[node] += value(text, linked)
+        return list(accumulate(own, initial=0.0))
+
+    def within(self, nodes) -> list[bool]:
+        """Whether each element lies in one of these or is one."""
+        edges = [0] * (len(self.tags) + 1)
+        for node in nodes:
+            edges[node] += 1
+            edges[self.ends[node] + 1] -= 1
+        return [n > 0 for n in accumulate(edges)]
+
+    def drop_doubtful(self) -> None:
+        """Drop doubtful elements, but for those around the article: its first heading or element, or over
+        half of the page's text if it has none."""
+        anchor = next((n for n, t in enumerate(self.tags) if t == "h1" or t in _ARTICLE), None)
+        plain = self.totals(lambda text, linked: len(text) * (1 - linked))
+        around = lambda n, end: plain[end + 1] - plain[n] > plain[-1] / 2 if anchor is None else n <= anchor <= end
+        dropped = self.within(n for n in self.doubtful if not around(n, self.ends[n]))
+        self.blocks = [b for b in self.blocks if not dropped[b[0]]]
+
     def main_text(self) -> str:
+        self.drop_doubtful()
         if not self.blocks:
             return ""
         points = [10.0 if t in _ARTICLE else 0.0 for t in self.tags]
         own = [0.0] * len(self.tags)
         for node, text, linked in self.blocks:
             value = (0.1 + min(len(text) / 100, 3) + text.count(",")) * (1 - linked)
-            holder = self.parents[node] if self.tags[node] in {"p", "pre", "blockquote", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"} else node
+            holder = self.parents[node] if self.tags[node] in {"p", "pre", "blockquote", "li", "td", *_HEADINGS} else node
             own[node] += value
             points[holder] += value
             if self.parents[holder] >= 0:
@@ -142,14 +174,14 @@ class _Page:
         best = max(held, key=lambda n: (points[n], -n))
         if article := [n for n in self.around(best) if self.tags[n] in _ARTICLE]:
             best = article[-1]
-        keep = [(best, self.ends[best])]
-        least = max(10.0, points[best] / 5)
-        for node in range(1, len(self.tags)):
-            if node != best and self.parents[node] == self.parents[best]:
-                reads_on = self.tags[node] == "p" and own[node] > 1
-                if points[node] >= least or reads_on:
-                    keep.append((node, self.ends[node]))
-        return " ".join(t for n, t, _ in self.blocks if any(a <= n <= b for a, b in keep))
+        beside = [n for n in range(1, len(self.tags)) if self.parents[n] == self.parents[best]]
+        length, links = self.totals(lambda text, _: len(text)), self.totals(lambda text, linked: len(text) * linked)
+        reads_on = lambda n: links[self.ends[n] + 1] - links[n] < 0.3 * max(1, length[self.ends[n] + 1] - length[n])
+        part = {n for n in beside if n == best or points[n] + own[n] > 1 and reads_on(n)}
+        first, last = min(part, default=best), max(part, default=best)
+        # Headings and short lists between parts of the article belong to it.
+        kept = self.within(part | {n for n in beside if first < n < last and reads_on(n)} | {best})
+        return " ".join(t for n, t, _ in self.blocks if kept[n])
 
     def around(self, node: int) -> list[int]:
         out = []

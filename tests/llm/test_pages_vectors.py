@@ -30,6 +30,20 @@ def test_odd_pages():
     assert html_text.main_text("<article><p>kept</p><b never closed") == "kept"
 
 
+def test_wrappers_open_tags_and_short_sections():
+    """Layouts without <article> and <main>, made up for the test."""
+    story = "<h1>Title</h1><p>The first, long, paragraph of the story.</p><p>And the second, which is long as well.</p>"
+    text = "Title The first, long, paragraph of the story. And the second, which is long as well."
+    menu = '<div class="menu"><a href="/a">One</a> <a href="/b">Two</a></div>'
+    assert html_text.main_text(f'<div class="content has-sidebar">{menu}<div>{story}</div></div>') == text
+    assert html_text.main_text(f"<form action='/'>{menu}<div>{story}</div><input></form>") == text
+    assert html_text.main_text('<div><p>First one, of two.<p class="ad">Buy now<p>Second paragraph, the last.</div>') == "First one, of two. Second paragraph, the last."
+    assert html_text.main_text("<p>super<wbr>cali, fragilistic</p>") == "supercali, fragilistic"
+    sections = f"<div><div>{story * 4}</div><h2>In short</h2><div><p>A short closing section, all the same, of the article that belongs to it, as anyone can see at once.</p></div></div>"
+    found = html_text.main_text(f"{menu}{sections}<div class='comments'><article class='comment'><p>No, I disagree, strongly.</p></article></div>")
+    assert found == " ".join([text] * 4) + " In short A short closing section, all the same, of the article that belongs to it, as anyone can see at once."
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert sorted(r.n_chars for r in html_text.extract_pages(pages).collect()) == [0, len(ARTICLE), len(ARTICLE)]
