@@ -94,14 +94,15 @@ class Discriminant:
 
 
 def fit(features: DataFrame, label: Column) -> Discriminant:
-    """Fit both classes to all rows whose label is 0 or 1. features has an array column x."""
+    """Fit both classes to all rows whose label is 0 or 1. features has an array column x. If a class has no
+    rows, nothing tells them apart, and every score is 0.5."""
     d = len(NAMES)
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
     x = [F.col("x")[i] for i in range(d)]
     sums = [F.count("*")] + [F.sum(v) for v in x] + [F.sum(x[i] * x[j]) for i, j in pairs]
     rows = {r[0]: np.array(r[1:], float) for r in features.groupBy(label.cast("int")).agg(*sums).collect() if r[0] in (0, 1)}
     if len(rows) < 2:
-        raise ValueError("labelled documents of both classes are needed")
+        return Discriminant(np.zeros((2, d)), np.zeros((2, d, d)), np.zeros(2), 0.0)
     n = np.array([rows[c][0] for c in (0, 1)])
     means = np.array([rows[c][1 : d + 1] / rows[c][0] for c in (0, 1)])
     scatter = np.zeros((2, d, d))
@@ -144,6 +145,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int
     Reads doc_id and text of docs, doc_id and quality of labels. Returns doc_id, held_out, score
     (0 to 1, higher: better) and predicted (1 from GOOD_FROM up), one row per input row. Null texts
     count as empty. Null labels teach nothing; a document labelled twice counts twice.
+    Without labels of both kinds every score is 0.5, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
     taught = labels.select("doc_id", "quality").where(~held_out(F.col("doc_id"), folds, fold))

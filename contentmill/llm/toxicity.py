@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentmill.llm.words import PUNCTUATION, pieces, split
@@ -151,17 +151,26 @@ def learn(docs: DataFrame, labels: DataFrame, grade: str = "toxic", sample: int
     return OrdinalModel(features, *fit(row.astype(np.int64), feature, len(features.hashes), grades))
 
 
-def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
-    """docs with a column severity (expected grade) and a column rejected; a column of either name
-    is replaced. A null text counts as empty."""
+def severity(text: str, model: OrdinalModel) -> Column:
+    """Expected grade of a text column. A null text counts as empty."""
 
     @F.arrow_udf("double")
-    def severity(texts: pa.Array) -> pa.Array:
+    def grades(texts: pa.Array) -> pa.Array:
         parts = pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
         return pa.array(np.concatenate([np.zeros(0), *(model.severity(p.column("text")) for p in parts)]))
 
-    limit = REJECT_FROM * max(1, len(model.thresholds))
-    return docs.withColumn("severity", severity("text")).withColumn("rejected", F.col("severity") >= limit)
+    return grades(text)
+
+
+def limit(model: OrdinalModel) -> float:
+    """Severity from which texts are rejected."""
+    return REJECT_FROM * max(1, len(model.thresholds))
+
+
+def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
+    """docs with a column severity (expected grade) and a column rejected; a column of either name
+    is replaced. A null text counts as empty."""
+    return docs.withColumn("severity", severity("text", model)).withColumn("rejected", F.col("severity") >= limit(model))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
