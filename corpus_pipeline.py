@@ -18,7 +18,7 @@ from contentmill.llm.queries import table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents rejected as toxic by a model learnt from the labelled ones."""
     model = toxicity.learn(docs, table(spark, sf_dir, "labels"))
-    return toxicity.grade_toxicity(docs, model).where("not rejected").select(*docs.columns)
+    return docs.where(toxicity.severity("text", model) < toxicity.limit(model))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
