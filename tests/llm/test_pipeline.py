@@ -9,8 +9,11 @@ import corpus_pipeline
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, severity double, rejected string, row string"
 
 
+LETTERS = str.maketrans("0123456789", "ghijklmnop")
+
+
 def words(seed, n):
-    return " ".join(hashlib.md5(f"{seed}-{i}".encode()).hexdigest()[:6] for i in range(n))
+    return " ".join(hashlib.md5(f"{seed}-{i}".encode()).hexdigest()[:6].translate(LETTERS) for i in range(n))
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +22,7 @@ def folder(spark, tmp_path_factory):
     rude = "you filthy rotten scoundrel"  # invented: the words that the made-up labels mark as toxic
     texts = {i: words(i, 40) + (f" {rude}" if i % 4 == 0 else "") for i in range(200)}
     texts |= {300: words(1, 40), 301: words("item", 30), 302: f"{words('mail', 20)} write to jane@example.org now", 303: None, 304: ""}
-    rows = [(i, t, "en", "s", len(t or ""), 9.5, "keep", "r") for i, t in texts.items()]
+    rows = [(i, t, "en", "s", None if t is None else len(t), 9.5, "keep", "r") for i, t in texts.items()]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{path}/documents.parquet")
     labels = [(i, 1, int(i % 4 == 0)) for i in range(160)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
