@@ -1,13 +1,15 @@
 """Link near-duplicate vectors by sorted projection passes.
 
 In each pass all vectors are ordered by the signs of random projections, put one after the other, and
-each is compared with the next few in that order. Groups joined by links of any pass are then compared
-tile by tile, so that the number of links is exact within a group, however large it is.
+each is compared with its neighbours in that order. Where the whole neighbourhood of a vector is much alike,
+a link may lie beyond it, so such vectors go through further passes until these join nothing more. Groups
+joined by links of any pass are then compared tile by tile, so that the number of links is exact within a
+group, however large it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,11 @@ from pyspark.sql import functions as F
 from contentmill.llm.components import components, stored
 
 SIMILAR = 0.95
-#: A pair at 0.95 shares its first 14 signs in a pass with a chance of 0.22.
-PASSES, SIGNS, NEIGHBOURS = 32, 48, 64
+#: A pair at 0.95 shares its first 14 signs in a pass with a chance of 0.22. All vectors go through ROUNDS
+#: rounds of PASSES passes; in each, at least NEIGHBOURS on either side are compared.
+ROUNDS, PASSES, SIGNS, NEIGHBOURS = 4, 8, 48, 512
+#: A vector is crowded if half of those it is compared with are at least this similar.
+CROWDED = 0.75
 #: Vectors of a group that are compared in one step.
 TILE = 512
 
@@ -33,47 +38,71 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def _project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _project(first: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """One row per vector and pass, with the signs of the projections as a whole number."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1024):
-            part = batch.slice(at, 1024)
-            unit = _matrix(part.column("vector"))
-            for number in range(PASSES):
-                planes = np.random.default_rng(number).standard_normal((unit.shape[1], SIGNS))
-                signs = unit @ planes > 0
-                keys = signs @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
-                step = pa.array(np.full(part.num_rows, number, np.int32))
-                yield pa.RecordBatch.from_arrays([step, pa.array(keys), *part.columns], ["step", "signs", "node", "vector"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                unit = _matrix(part.column("vector"))
+                for number in range(first, first + PASSES):
+                    planes = np.random.default_rng(number).standard_normal((unit.shape[1], SIGNS))
+                    signs = unit @ planes > 0
+                    keys = signs @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
+                    step = pa.array(np.full(part.num_rows, number, np.int32))
+                    yield pa.RecordBatch.from_arrays([step, pa.array(keys), *part.columns], ["step", "signs", "node", "vector"])
+
+    return run
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each vector with the next ones in order. Links become at most one edge per vector, to
-    the smallest node that it reaches in its part of the order."""
+    """Compare each vector with its neighbours in order. Links become at most one edge per vector and
+    block, to the smallest node that it reaches there. A crowded vector also gives a row without b."""
     last = None
     for batch in batches:
-        for at in range(0, batch.num_rows, 4096):
-            part = batch.slice(at, 4096)
-            rows = pa.Table.from_batches([part] if last is None else [last, part]).combine_chunks().to_batches()[0]
-            last = part.slice(max(0, part.num_rows - NEIGHBOURS))
+        for at in range(0, batch.num_rows, NEIGHBOURS):
+            part = batch.slice(at, NEIGHBOURS)
+            rows = part if last is None else pa.Table.from_batches([last, part]).combine_chunks().to_batches()[0]
+            # A short part is kept with what it follows, so that the next one still sees enough rows.
+            last = rows.slice(max(0, rows.num_rows - NEIGHBOURS))
             unit, node, step = _matrix(rows.column("vector")), rows.column("node").to_numpy(), rows.column("step").to_numpy()
-            links = []
-            for gap in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
-                alike = np.einsum("ij,ij->i", unit[gap:], unit[:-gap]) >= SIMILAR
-                found = np.flatnonzero(alike & (step[gap:] == step[:-gap]) & (node[gap:] != node[:-gap]))
-                links.append(np.stack([found, found + gap]))
-            a, b = np.concatenate(links, 1) if links else np.zeros((2, 0), np.int64)
+            new = slice(rows.num_rows - part.num_rows, None)
+            cosine = unit[new] @ unit.T
+            if step[0] != step[-1]:
+                cosine[step[new, None] != step] = -1
+            one, other = np.nonzero(cosine >= SIMILAR)
+            one += new.start
             root = node.copy()
             while True:
-                low = np.minimum(root[a], root[b])
-                new = root.copy()
-                np.minimum.at(new, a, low)
-                np.minimum.at(new, b, low)
-                if (new == root).all():
+                low, before = np.minimum(root[one], root[other]), root.copy()
+                np.minimum.at(root, one, low)
+                np.minimum.at(root, other, low)
+                if (root == before).all():
                     break
-                root = new
-            moved = root != node
-            yield pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(root[moved])], ["a", "b"])
+            linked = root != node
+            crowded = node[new][(cosine >= CROWDED).mean(1) >= 0.5] if rows.num_rows > NEIGHBOURS else node[:0]
+            a = np.concatenate([node[linked], crowded])
+            b = pa.array(np.concatenate([root[linked], crowded]), mask=np.arange(len(a)) >= linked.sum())
+            yield pa.RecordBatch.from_arrays([pa.array(a), b], ["a", "b"])
+
+
+def _groups(nodes: DataFrame) -> DataFrame:
+    """Component of every vector that is linked with another: columns node and component."""
+    kind = nodes.schema["vector"].dataType.simpleString()
+    active, groups, joined, number = nodes.select("node", "vector"), None, 0, 0
+    while True:
+        passes = active.mapInArrow(_project(number * PASSES), f"step int, signs long, node long, vector {kind}")
+        ordered = passes.repartitionByRange("step", "signs", "node").sortWithinPartitions("step", "signs", "node")
+        found = stored(ordered.mapInArrow(_compare, "a long, b long").distinct(), "links")
+        edges = found.where("b is not null")
+        groups = components(edges if groups is None else groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(edges))
+        number, before, joined = number + 1, joined, groups.where("node != component").count()
+        if number >= ROUNDS:
+            crowded = found.where("b is null").select(F.col("a").alias("node")).distinct()
+            if crowded.isEmpty() or (number > ROUNDS and joined == before):
+                return groups
+            active = nodes.select("node", "vector").join(crowded, "node", "left_semi")
 
 
 def _count_links(table: pa.Table) -> pa.Table:
@@ -106,9 +135,7 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("embedding").alias("vector")
     )
     nodes = stored(nodes, "vectors")
-    passes = nodes.select("node", "vector").mapInArrow(_project, "step int, signs long, node long, vector array<float>")
-    ordered = passes.repartitionByRange("step", "signs", "node").sortWithinPartitions("step", "signs", "node")
-    groups = components(ordered.mapInArrow(_compare, "a long, b long"))
+    groups = _groups(nodes)
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     members = nodes.join(groups, "node").join(sizes, "component")
     members = members.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))

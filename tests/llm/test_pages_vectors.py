@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from contentmill.llm import html_text, vectors
 from contentmill.llm.components import components
@@ -69,6 +70,27 @@ def test_links_equal_all_pairs(spark):
     assert got == expected | {(i, 0, i, True) for i, _ in odd}
 
 
+def test_links_within_a_crowd(spark):
+    """40,000 made-up vectors at a mutual cosine of 0.88: few are linked, and all lie close together."""
+    rnd = np.random.default_rng(8)
+    noise = rnd.standard_normal((40_000, 64))
+    partner = noise[:600] * 0.65 + rnd.standard_normal((600, 64)) * 0.76
+    x = np.concatenate([noise, partner]) * np.sqrt(0.12 / 64)
+    x[:, 0] += np.sqrt(0.88)
+    order = rnd.permutation(len(x))
+    frame = spark.createDataFrame(pa.table({"vec_id": order, "embedding": pa.array(list(x), pa.list_(pa.float64()))}))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    pairs = {}
+    for at in range(0, len(x), 2000):
+        for a, b in zip(*np.nonzero(x[at : at + 2000] @ x.T >= vectors.SIMILAR), strict=True):
+            pairs.setdefault(int(order[a + at]), set()).add(int(order[b]))
+    links = {r.vec_id: r.n_links for r in vectors.near_vectors(frame).where("n_links > 0").collect()}
+    expected = {i: len(others) - 1 for i, others in pairs.items() if len(others) > 1}
+    assert len(expected) > 500
+    assert all(expected.get(i, 0) >= n for i, n in links.items())
+    assert sum(links.values()) >= 0.97 * sum(expected.values())
+
+
 def test_components_of_chains_and_stars(spark):
     rnd = random.Random(2)
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 900)] + [(950, 950), (7, 900)] + [(900, 501)] * 2
