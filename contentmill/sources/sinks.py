@@ -231,21 +231,31 @@ def write_jdbc(df: DataFrame, target: JdbcTarget, table: str) -> None:
 
 def reload_jdbc_targets(spark: SparkSession, tables: dict[str, DataFrame], target: JdbcTarget,
                         specs: dict[str, TableSpec] | None = None) -> DataFrame:
-    """Empty the named target tables and load ``tables`` into them.
+    """Replace the rows of the named target tables by ``tables``.
 
-    Rows are deleted from links before the parents they point at (one transaction, so the
-    foreign keys hold throughout), then parents are loaded before links. Each frame is
-    conformed to its table's declared columns and types first. Returns ``(table, rows)``
-    in load order.
+    Each frame is conformed to its table's declared columns and types and loaded beside it first.
+    One transaction then deletes the old rows, links before the parents they point at, and moves
+    the new ones in, parents before links. If loading fails or a foreign key refuses a row, all
+    targets keep their old rows. Returns ``(table, rows)`` in load order.
     """
     specs = specs or TARGETS
     order = load_order(specs, list(tables))
-    run_statements(spark, target, [f"DELETE FROM {n}" for n in reversed(order)])
-    counts = []
-    for n in order:
-        df = conform(tables[n], specs[n])
-        write_jdbc(df, target, n)
-        counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows"))
+    quote = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url).quoteIdentifier
+    suffix = uuid.uuid4().hex[:8]
+    frames = {n: conform(tables[n], specs[n]) for n in order}
+    beside: dict[str, str] = {}
+    try:
+        for n in order:
+            write_jdbc(frames[n].limit(0), target, f"{n}_{suffix}")  # creates the table
+            beside[n] = f"{n}_{suffix}"
+            write_jdbc(frames[n], target, beside[n])
+        columns = {n: ", ".join(quote(c) for c in frames[n].columns) for n in order}
+        run_statements(spark, target, [f"DELETE FROM {n}" for n in reversed(order)] + [
+            f"INSERT INTO {n} ({columns[n]}) SELECT {columns[n]} FROM {beside[n]}" for n in order])
+    finally:
+        if beside:
+            run_statements(spark, target, [f"DROP TABLE {t}" for t in beside.values()])
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows") for n, df in frames.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

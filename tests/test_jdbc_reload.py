@@ -91,15 +91,24 @@ def test_reload_twice_keeps_keys_and_rows(spark, scratch, target):
         assert _rows(got, columns) == _rows(want, columns)
 
 
-def test_link_to_missing_parent_is_refused(spark, scratch, target):
+def test_refused_reload_keeps_the_old_rows(spark, scratch, target):
     cfg = MigrationConfig(uploads_base_url=BASE, cost=4)
     convert.convert_all(spark, frames(spark), scratch, cfg)
     paths = published_paths(spark, scratch)
     tables = {n: spark.read.parquet(paths[n]) for n in ("posts", "tags", "tag_post")}
+    reload_jdbc_targets(spark, {**tables, "users": spark.read.parquet(paths["users"])}, target)
+    before = {n: _rows(_read(spark, target, n), ["id"]) for n in tables}
+    assert all(before.values())
     dangling = spark.createDataFrame([(99, 123456, 1)], "id long, post_id long, tag_id long")
     tables["tag_post"] = tables["tag_post"].unionByName(dangling)
     with pytest.raises(Exception):
         reload_jdbc_targets(spark, tables, target)
+    broken = tables["posts"].withColumn("title", F.raise_error(F.lit("unreadable")).cast("string"))
+    with pytest.raises(Exception):
+        reload_jdbc_targets(spark, {"tags": tables["tags"].limit(0), "posts": broken}, target)
+    assert {n: _rows(_read(spark, target, n), ["id"]) for n in before} == before
+    left = _read(spark, target, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert {r["TABLENAME"].lower() for r in left.select("TABLENAME").collect()} == set(TARGETS)
 
 
 def test_source_tables_read_from_a_database_in_parallel_ranges(spark, data_dir):
