@@ -79,8 +79,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = [bands(s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
                 digests = [int(mix(np.array([np.bitwise_xor.reduce(mix(s + _FACTOR)) + np.uint64(len(s))])).view(np.int64)[0]) for s in sets]
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)], dtype=np.int32)), pa.array(np.concatenate(keys)))
-            columns = [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "bands"])
+            columns = [part.column("doc_id"), part.column("row"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_shingles", "digest", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +220,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     a doc_id, which are kept and have no component_id. Rows that share a doc_id each belong to the
     group of their own text.
     """
+    return judged_rows(docs).drop("row")
+
+
+def judged_rows(docs: DataFrame) -> DataFrame:
+    """What near_duplicates returns, and row: the xxhash64 of doc_id and text, which tells rows apart that
+    share a doc_id."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = stored(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, digest long, bands array<long>"), "signatures")
+    keyed = texts.withColumn("row", F.xxhash64(*texts.columns))
+    signed = stored(keyed.mapInArrow(_signatures, "doc_id long, row long, n_shingles long, digest long, bands array<long>"), "signatures")
     # Equal sets are one node from here on, so copies don't multiply buckets or edges.
     same = signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
     nodes = stored(same.agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands")), "nodes")
@@ -235,9 +242,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = first.select("digest", F.coalesce("component", "first").alias("component"))
     # Rows without shingles get a key of their own, so they don't meet in one task.
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
-    rows = signed.select("doc_id", "n_shingles", F.when(alone, F.xxhash64("doc_id", F.lit(7))).otherwise(F.col("digest")).alias("digest"), alone.alias("alone"))
+    rows = signed.select("doc_id", "row", "n_shingles", F.when(alone, F.xxhash64("doc_id", F.lit(7))).otherwise(F.col("digest")).alias("digest"), alone.alias("alone"))
     found = rows.join(first, "digest", "left")
     component = F.when(F.col("alone"), F.col("doc_id")).otherwise(F.coalesce("component", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), "row").select(
+        "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "row"
     )
