@@ -21,16 +21,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.severity("text", model) < toxicity.limit(model))
 
 
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """docs without the rows whose key of id and text is among the given ones. Ids may repeat or be null."""
+    key = F.xxhash64(F.col("doc_id").cast("long"), "text")
+    dropped = rows.select(F.col("row").alias("_row")).distinct()
+    return docs.withColumn("_row", key).join(dropped, "_row", "left_anti").select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates, and repeated rows once."""
-    dropped = minhash.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return _without(docs, minhash.judged_rows(docs).where("not kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontaminate.find_passages(docs, table(spark, sf_dir, "benchmark")).where("size(hits) > 0")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select(F.xxhash64(F.col("doc_id").cast("long"), "text").alias("doc_id"), "text")
+    found = decontaminate.find_passages(keyed, table(spark, sf_dir, "benchmark")).where("size(hits) > 0")
+    return _without(docs, found.select(F.col("doc_id").alias("row")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
