@@ -46,3 +46,14 @@ def test_every_stage_takes_effect_and_keeps_clean_rows(spark, folder):
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {r.doc_id for r in tokens} == before.keys()
     assert {r.doc_id: r.decoded_sha256 for r in tokens}[302] == hashlib.sha256(before[302].text.encode()).hexdigest()
+
+
+def test_rows_are_judged_by_their_own_text(spark, folder):
+    """Rows that share an id, or have none, fall or stay each by itself."""
+    rows = [(1, words("a", 40)), (2, words("a", 40)), (2, words("b", 40)), (3, words("item", 30)), (3, words("c", 40)), (None, words("item", 30)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stages = dict(corpus_pipeline.STAGES)
+    left = lambda name: {tuple(r) for r in stages[name](spark, docs, folder).collect()}
+    # A row without an id stays alone, so its text counts as no copy.
+    assert left("near duplicates") == set(rows) - {rows[1]}
+    assert left("benchmark passages") == set(rows) - {rows[3], rows[5]}
