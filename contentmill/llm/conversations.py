@@ -166,7 +166,7 @@ def _segment(rows: list[dict], entries: tuple[int, ...]) -> dict:
         "first_role": initials[0], "last_role": initials[-1],
         "moves": [{"entry": e, "top": t, "cost": c, "audit": a} for e in entries for t, (c, a, _) in tops[e].items()],
         "rows": [{"role": r["role"], "text": r["text"], "copies": r["copies"]} for r in rows],
-    }
+    }
 
 
 def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -51,7 +51,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([names[g][0] for g in group], pa.string()), pa.array([names[g][1] for g in group], pa.string()),
                 terms.dictionary.take(pa.array(found % width)).cast(pa.string()),
                 pa.array(np.bincount(at, n, len(found)).astype(np.int64)), pa.array(docs)],
-                ["lang", "source", "term", "n", "docs"])
+                ["lang", "source", "term", "n", "docs"])
 
 
 def _share(n: str, total: str) -> str:
@@ -70,7 +70,7 @@ def _differences(key: tuple, terms: pd.DataFrame, groups: pd.DataFrame) -> pd.Da
     source = order.get_indexer(terms["source"])
     # Columns: for each source its level 0, then those that occur in the block.
     levels = pd.DataFrame({"source": [*range(len(order)), *source], "n": [*[0] * len(order), *terms["n"]],
-                           "p": [*groups["p_none"], *terms["p"]]}).drop_duplicates(["source", "n"]).sort_values(["source", "n"])
+                           "p": [*groups["p_none"], *terms["p"]]}).drop_duplicates(["source", "n"]).sort_values(["source", "n"])
     column = pd.MultiIndex.from_frame(levels[["source", "n"]]).get_indexer(pd.MultiIndex.from_arrays([source, terms["n"]]))
     starts = np.searchsorted(levels["source"], range(len(order)))
     ends, p = np.append(starts[1:], len(levels)), levels["p"].to_numpy(np.int64)
@@ -117,7 +117,7 @@ def audit_sources(docs: DataFrame) -> DataFrame:
     kept = counts.withColumns({
         "docs": F.sum("docs").over(by_term), "n_lang": F.sum("n").over(by_term),
         "first": (F.min("source").over(by_term) == F.col("source")).cast("bigint"),
-    }).where(F.col("docs") >= MIN_DOCS).drop("docs")
+    }).where(F.col("docs") >= MIN_DOCS).drop("docs")
     kept = stored(kept, "terms")
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.sum("first").alias("firsts"))
     groups = rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").fillna(0)
@@ -126,12 +126,12 @@ def audit_sources(docs: DataFrame) -> DataFrame:
 
     shares = kept.join(groups, ["lang", "source"]).withColumns({
         "p": F.expr(_share("n", "total")), "q": F.expr(_share("n_lang", "total_lang")),
-        "block": F.expr(f"pmod(xxhash64(term), 1 + terms div {BLOCK})")})
+        "block": F.expr(f"pmod(xxhash64(term), 1 + terms div {BLOCK})")})
     blocks = groups.withColumn("p_none", F.expr(_share("0", "total"))) \
         .withColumn("block", F.explode(F.expr(f"sequence(0L, terms div {BLOCK})")))
     sums = shares.select("lang", "block", "term", "source", "n", "p").groupBy("lang", "block").cogroup(
         blocks.select("lang", "block", "source", "p_none").groupBy("lang", "block"),
-    ).applyInPandas(_differences, "lang string, source string, item string, value bigint")
+    ).applyInPandas(_differences, "lang string, source string, item string, value bigint")
     pairs = sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
     def ranked(part: str, frame: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
         share(_SHOUT, size),
         np.sqrt(_by_row(lengths <= 3, words.bounds) / many),
         np.log((top + 1) / (many + 10)),
-    ], axis=1)
+    ], axis=1)
 
 
 @dataclass

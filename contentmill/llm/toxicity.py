@@ -107,7 +107,7 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             pairs = np.concatenate([
                 np.stack([h, np.searchsorted(words.bounds, i, "right").astype(np.uint64) - np.uint64(1)], 1)
                 for h, i in words.beginnings(BEGINNINGS)
-            ])
+            ])
             pairs = pairs[np.lexsort(pairs.T)]
             pairs = pairs[np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(1)])[: len(pairs)]]
             hashes, at, n = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
@@ -133,7 +133,7 @@ def learn(docs: DataFrame, labels: DataFrame, grade: str = "toxic", sample: int
         labels.select("doc_id", F.col(grade).cast("int").alias("grade"))
         .where("doc_id is not null and grade >= 0")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample)
-    )
+    )
     mean, spread = chosen.agg(F.coalesce(F.avg("grade"), F.lit(0.0)), F.coalesce(F.stddev_pop("grade"), F.lit(0.0))).first()
     # The sample has at most `sample` rows of two numbers, so every task can hold it.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text")
@@ -141,7 +141,7 @@ def learn(docs: DataFrame, labels: DataFrame, grade: str = "toxic", sample: int
     telling = (
         counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         .where(F.abs(F.col("total") / F.col("n") - mean) * F.sqrt("n") > SIGNIFICANT * max(spread, 1e-9)).select("feature")
-    )
+    )
     features = Features(np.sort(telling.toArrow().column(0).to_numpy().view(np.uint64)))
     rows = texts.mapInArrow(_held_features(features), "grade int, features array<long>").toArrow().combine_chunks()
     held = rows.column("features").to_pylist()
