@@ -13,7 +13,7 @@ from contentmill.functions.credentials import hash_credentials
 from contentmill.operators.quality import cascade_delete, check_domain, check_required, check_unique
 from contentmill.operators.quality import check_bounds as check_bounds_of
 from contentmill.operators.quality import validate_accounts as check_accounts
-from contentmill.plans import audits, convert, navigation, payload_views, site_views, upkeep
+from contentmill.plans import audits, convert, discovery, navigation, payload_views, site_views, upkeep
 from contentmill.plans.migration import Migration
 from contentmill.schemas import TARGETS
 from contentmill.session import scratch_path
@@ -233,6 +233,17 @@ def legacy_redirects(spark: SparkSession, source_dir: str) -> DataFrame:
     return site_views.legacy_redirects(migration(spark, source_dir))
 
 
+def related_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five posts that share most tags with each public post."""
+    return discovery.related_posts(migration(spark, source_dir))
+
+
+def site_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words of all public posts and events, published to a new folder in the order of words."""
+    m = migration(spark, source_dir)
+    return discovery.publish_search_index(spark, scratch_path(spark, "search"), discovery.search_index(m.posts, m.events_base))
+
+
 def rehash_passwords(spark: SparkSession, source_dir: str) -> DataFrame:
     """A new salted hash for every account from the legacy secret recipe, with a check that
     each hash verifies."""
@@ -369,6 +380,13 @@ def register_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return upkeep.register_accounts(spark, scan_table(spark, source_dir, "account_requests"), root, REJECTING)
 
 
+def merge_duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with the same e-mail merged in a published copy of the migrated users, posts and events."""
+    m, root = migration(spark, source_dir), scratch_path(spark, "merged-accounts")
+    upkeep.publish_tables(spark, root, {"users": m.users, "posts": m.posts, "events": m.events_base})
+    return upkeep.merge_duplicate_accounts(spark, root, REJECTING)
+
+
 def load_signup_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """All deliveries of sign-up requests loaded into a new store, each batch once."""
     return upkeep.load_signup_batches(spark, scan_table(spark, source_dir, "signup_deliveries"),

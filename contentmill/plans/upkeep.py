@@ -118,6 +118,36 @@ def load_signup_batches(spark: SparkSession, deliveries: DataFrame, root: str, c
     return total.withColumn("stored", F.col("stored") + F.lit(stored))
 
 
+def merge_duplicate_accounts(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
+    """Merge published accounts that share an e-mail address into the one with the smallest key, which takes over
+    their posts and events.
+
+    Accounts without an address have nothing in common and stay. Returns ``(id, outcome, kept_id, posts, events)``
+    for each account that shares its address: outcome is 'kept', 'merged' or, without an address, 'unresolved';
+    posts and events are those it had before.
+    """
+    cfg = cfg or MigrationConfig()
+    users, posts, events = (read_published(spark, root, name) for name in ("users", "posts", "events"))
+    address = F.collate("email", cfg.email_collation)
+    keyed = users.where("email is not null").select("id", address.alias("_address"))
+    # Combined before the shuffle, so an address that very many accounts share is no burden.
+    groups = keyed.groupBy("_address").agg(F.min("id").alias("_least"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    nobody = F.col("_address") == F.collate(F.lit(""), cfg.email_collation)
+    outcome = F.when(nobody, "unresolved").when(F.col("id") == F.col("_least"), "kept").otherwise("merged")
+    shared = keyed.join(groups, "_address").select("id", outcome.alias("outcome"), F.when(~nobody, F.col("_least")).alias("kept_id"))
+    merged = shared.where("outcome = 'merged'").select(F.col("id").alias("_old"), F.col("kept_id").alias("_new"))
+
+    def handed_over(rows: DataFrame) -> DataFrame:
+        owned = rows.join(merged, F.col("user_id") == F.col("_old"), "left")
+        return owned.withColumn("user_id", F.coalesce("_new", "user_id")).select(*rows.columns)
+
+    left = users.join(merged, F.col("id") == F.col("_old"), "left_anti")
+    publish_tables(spark, root, {"users": left, "posts": handed_over(posts), "events": handed_over(events)})
+    for name, rows in (("posts", posts), ("events", events)):
+        shared = shared.join(rows.groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias(name)), "id", "left")
+    return shared.fillna(0, ["posts", "events"])
+
+
 # ---------------------------------------------------------------- categories
 
 def category_branches(categories: DataFrame) -> tuple[DataFrame, DataFrame]:
