@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,15 +84,46 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_shingles", "digest", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts with the sizes of their sets. A set takes several times the space of its text, so texts
+    are moved and their sets are made where they are needed."""
+    packer = zstandard.ZstdCompressor(level=3)
     for batch in batches:
         for part in pieces(batch, "text"):
             with np.errstate(over="ignore"):
-                sets = shingle_sets(part.column("text"))
+                sizes = [len(s) for s in shingle_sets(part.column("text"))]
+            packed = [packer.compress((t.as_py() or "").encode()) for t in part.column("text")]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "n", "packed"])
+
+
+def _unpack(packed: pa.Array) -> list[np.ndarray]:
+    """Sets of shingles of compressed texts."""
+    opener = zstandard.ZstdDecompressor()
+    with np.errstate(over="ignore"):
+        return shingle_sets(pa.array([opener.decompress(p.as_buffer()).decode() for p in packed], pa.string()))
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in pieces(batch, "packed", 1 << 19):
+            sets = _unpack(part.column("packed"))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)], dtype=np.int32)), pa.array(np.concatenate(sets).view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "shingles"])
 
 
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of the pairs (a, b) with texts x and y whose full sets are at least SIMILAR percent alike."""
+    for batch in batches:
+        for part in pieces(batch, "x", 1 << 18):
+            texts = pa.concat_arrays([part.column("x"), part.column("y")]).dictionary_encode()
+            sets = _unpack(texts.dictionary)
+            alike = []
+            for x, y in texts.indices.to_numpy().reshape(2, -1).T:
+                both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                alike.append(100 * both >= SIMILAR * (len(sets[x]) + len(sets[y]) - both))
+            yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+
 def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges from the documents of each bucket to its first and last one, from the sorted buckets of one
     task. Documents of the first and last bucket are listed with it instead, as these may go on in other tasks."""
@@ -134,10 +166,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     fitting = stored(fitting.select("a", "b").distinct(), "fitting")
     needed = stored(fitting.select(F.col("a").alias("doc_id")).union(fitting.select("b")).distinct(), "needed")
     sets = sets.join(needed, "doc_id", "left_semi")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return fitting.join(left, "a").join(right, "b").where(100 * both >= SIMILAR * (F.size("x") + F.size("y") - both)).select("a", "b")
+    left = sets.select(F.col("doc_id").alias("a"), F.col("packed").alias("x"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("packed").alias("y"))
+    return fitting.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long")
 
 
 def _grouped(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
@@ -152,6 +183,7 @@ def _rare_shingles(sets: DataFrame, groups: DataFrame) -> DataFrame:
     Shingles within one group count as rarest, but lead to no other group and are left out. `left` is how
     many shingles of the set come from this one on, so it bounds what two sets share if this is their first.
     """
+    sets = sets.select("doc_id", "packed").mapInArrow(_sets, "doc_id long, shingles array<long>")
     rows = _grouped(sets, groups, "doc_id", "component")
     rows = rows.select("doc_id", "component", F.xxhash64("shingles").alias("set"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     times = rows.groupBy("shingle").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -231,14 +263,13 @@ def judged_rows(docs: DataFrame) -> DataFrame:
     signed = stored(keyed.mapInArrow(_signatures, "doc_id long, row long, n_shingles long, digest long, bands array<long>"), "signatures")
     # Equal sets are one node from here on, so copies don't multiply buckets or edges.
     same = signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-    nodes = stored(same.agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands")), "nodes")
+    nodes = same.agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     buckets = nodes.select("first", F.explode("bands").alias("bucket"))
     pairs = stored(_bucket_pairs(buckets), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
-    sets = stored(sets.withColumn("n", F.size("shingles")), "sets")
+    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_pack, "doc_id long, n long, packed binary"), "sets")
     groups = _link(pairs, sets)
-    first = nodes.select("digest", "first").join(groups, F.col("first") == F.col("node"), "left")
+    first = same.agg(F.min("doc_id").alias("first")).join(groups, F.col("first") == F.col("node"), "left")
     first = first.select("digest", F.coalesce("component", "first").alias("component"))
     # Rows without shingles get a key of their own, so they don't meet in one task.
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
