@@ -4,11 +4,12 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from contentmill.config import MigrationConfig
-from contentmill.functions.words import words_of
+from contentmill.functions.words import PAGES_AT_ONCE, _count_words, words_of
 from contentmill.plans import discovery, upkeep
 from contentmill.plans.migration import Migration
 from contentmill.sources.sinks import read_published
@@ -99,6 +100,13 @@ def test_index_equals_words_of_every_public_page(spark, scratch):
     assert found("hidden") == found("") == found("city nowhere") == set()
 
 
+def test_few_pages_are_counted_at_a_time():
+    pages = pa.RecordBatch.from_pylist([{"table": "posts", "id": i, "title": "City", "content": f"city day{i}"} for i in range(1000)])
+    found = list(_count_words(iter([pages])))
+    assert sum(b.num_rows for b in found) == 2000
+    assert all(len(set(b.column("id").to_pylist())) <= PAGES_AT_ONCE for b in found)
+
+
 def test_a_word_is_looked_up_in_few_files(spark, scratch):
     words = [(f"w{i:05}", "posts", i, 0, 1) for i in range(20_000)]
     index = spark.createDataFrame(words, "word string, table string, id long, in_title long, in_content long")
