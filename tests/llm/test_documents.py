@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from contentmill.llm import bpe, decontaminate, language, minhash, pii, quality, substrings, toxicity
@@ -167,6 +168,21 @@ def test_model_predicts_held_out_text_better_than_token_frequencies(spark, data_
     assert score > base
 
 
+def test_words_are_counted_alike_in_small_ranges(monkeypatch):
+    """Two made-up blocks of 8 texts, with the hashes of their words in order."""
+    rng, rows = np.random.default_rng(1), []
+    for block in range(2):
+        words = np.sort(rng.integers(1, 1 << 63, 300, np.uint64)[rng.integers(0, 300, 900)] if block else np.arange(900, dtype=np.uint64) << np.uint64(50))
+        rows.append({"block": block, "words": words.tobytes(), "texts": rng.integers(0, 8, 900).astype(np.int32).tobytes(),
+                     "times": rng.integers(1, 4, 900).astype(np.int32).tobytes(), "taught": bytes([0b11011110]), "about": None})
+    whole = language._count_words(pa.Table.from_pylist(rows))
+    monkeypatch.setattr(language, "AT_ONCE", 50)
+    parts = language._count_words(pa.Table.from_pylist(rows))
+    assert parts.select(["seen", "distinct", "total"]) == whole.select(["seen", "distinct", "total"])
+    for x, y in zip(parts.column("sums").to_pylist(), whole.column("sums").to_pylist(), strict=True):
+        assert np.allclose(np.frombuffer(x), np.frombuffer(y))
+
+
 def test_word_order_counts(spark):
     """Held-out texts of made-up words, each mostly followed by the same one, score worse when shuffled."""
     rnd = random.Random(6)
