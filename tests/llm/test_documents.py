@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from contentmill.llm import bpe, decontaminate, language, minhash, pii, quality, substrings, toxicity
 
@@ -168,6 +169,14 @@ def test_model_predicts_held_out_text_better_than_token_frequencies(spark, data_
     assert score > base
 
 
+def test_kinds_of_text_are_found_among_all_texts(spark):
+    """Of 2,000 made-up texts, the last by the hash of their id are in another script."""
+    ids = [r.id for r in spark.range(2000).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = [(i, "город и река" if n >= 1600 else f"a town and river {i}") for n, i in enumerate(ids)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert model.kinds[:, 0xD0].max() > 0.5
+
+
 def test_words_are_counted_alike_in_small_ranges(monkeypatch):
     """Two made-up blocks of 8 texts, with the hashes of their words in order."""
     rng, rows = np.random.default_rng(1), []
