@@ -1,5 +1,6 @@
 """The text operators against plain row-by-row versions, on small made-up documents with odd rows."""
 
+import base64
 import hashlib
 import math
 import os
@@ -65,8 +66,6 @@ def test_bpe_ids_equal_those_of_the_tokenizer_library(docs, rows):
     import tiktoken
 
     with open(bpe.default_ranks(), "rb") as lines:
-        import base64
-
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     other = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     sha = lambda b: hashlib.sha256(b).hexdigest()
@@ -74,6 +73,22 @@ def test_bpe_ids_equal_those_of_the_tokenizer_library(docs, rows):
     same(bpe.round_trip(docs), [(i, len(x), sha(" ".join(map(str, x)).encode()), sha(t.encode())) for i, x, t in ids])
 
 
+def test_bpe_remembers_each_word_once_and_minds_odd_spaces():
+    with open(bpe.default_ranks(), "rb") as lines:
+        coder = bpe.Encoder({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)})
+    words = [a + b + c for a in "bdfgklmnpr" for b in "aeiou" for c in "bdfgklmnpr"]
+    coder.encode(pa.array([" ".join(["first", *words]), " ".join(["first", *reversed(words)])]))
+    assert coder.filled <= len(words) + 3  # and the first word, once for each text
+    # Made up: spaces before white space or the end don't begin a piece.
+    texts = ["a b  c", "a b ", " a", "a \n b", "a\u00a0 \u3000b c", "", None, "it's 5, ok?! x"]
+    ids, ends = coder.encode(pa.array(texts))
+    for text, a, b in zip(texts, ends, ends[1:], strict=False):
+        pieces = coder.pattern.findall(text or "")
+        coder.learn(pieces)
+        expected = [i for p in pieces for i in coder.ids[coder.ends[coder.known[p]] : coder.ends[coder.known[p] + 1]]]
+        assert ids[a:b].tolist() == expected and coder.decode(ids[a:b])[0].tobytes() == (text or "").encode()
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     sets = []
     for i, t in rows:
