@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -207,6 +208,21 @@ def test_words_are_counted_alike_in_small_ranges(monkeypatch):
         assert np.allclose(np.frombuffer(x), np.frombuffer(y))
 
 
+def test_pieces_of_a_large_text_block_are_found_in_little_memory():
+    """Four megabytes of made-up words in 2,000 texts, held at 25 times their size at most."""
+    rng = np.random.default_rng(3)
+    vocabulary = np.array(["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(5000)])
+    texts = [" ".join(rng.choice(vocabulary, 299)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "trial": [False] * 2000})
+    tracemalloc.start()
+    with np.errstate(over="ignore"):
+        found = list(language._distinct(iter([batch]), np.ones((1, 256)), lambda *_: None))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(int(times.sum()) for *_, times in found) == 2000 * 299 + 2000
+    assert peak < 25 * batch.column("text").nbytes
+
+
 def test_word_order_counts(spark):
     """Held-out texts of made-up words, each mostly followed by the same one, score worse when shuffled."""
     rnd = random.Random(6)
