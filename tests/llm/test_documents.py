@@ -243,6 +243,15 @@ def test_word_order_counts(spark):
     assert sum(score[i] for i in twins) > 0.8 * sum(score[twin] for twin in twins.values())
 
 
+def test_texts_to_compare_are_picked_without_moving_the_others(spark):
+    texts = spark.range(20_000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    wanted = spark.range(0, 20_000, 100).select(F.col("id").alias("doc_id"))
+    packed = minhash._packed(texts, wanted)
+    assert "Exchange" not in packed._jdf.queryExecution().toString()
+    ids = [r.doc_id for r in packed.select("doc_id").collect()]
+    assert set(range(0, 20_000, 100)) <= set(ids) and len(ids) == len(set(ids)) < 1000
+
+
 # Made-up addresses and numbers; none belongs to anyone.
 PERSONAL = [
     "a@b.c%d@e.f, a@b@c.de x@y. \U0001f600 q@r.st.uv",
