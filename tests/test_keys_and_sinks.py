@@ -1,6 +1,8 @@
 """Dense keys under any partitioning, staged publishing, and the shape of the plans."""
 
 import os
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from contentmill.functions.credentials import backend, hashing_partitions
 from contentmill.operators.keys import assign_surrogate_keys, range_partition
 from contentmill.plans import catalog, convert
 from contentmill.plans.migration import Migration
-from contentmill.sources.sinks import published_paths, read_published
+from contentmill.session import at_once
+from contentmill.sources.sinks import published_paths, read_published, stage_tables
 from contentmill.sources.tables import load_sources
 
 from golden import BASE, frames, rows
@@ -131,3 +134,26 @@ def test_run_of_equal_keys_spans_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(r["count"] for r in sizes) == len(data)
     assert max(r["count"] for r in sizes) < 3000
+
+
+def test_steps_run_side_by_side_and_errors_are_raised(spark):
+    both = threading.Barrier(2)
+    assert sorted(at_once(spark, [lambda: both.wait(60)] * 2)) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        at_once(spark, [lambda: spark.range(3).count(), lambda: 1 // 0])
+
+
+def test_tables_are_written_side_by_side(spark, scratch):
+    def meeting(own: str, other: str):
+        def rows(batches):
+            open(os.path.join(scratch, own), "w").close()
+            end = time.time() + 60
+            while not os.path.exists(os.path.join(scratch, other)) and time.time() < end:
+                time.sleep(0.1)
+            for batch in batches:
+                yield batch.assign(met=os.path.exists(os.path.join(scratch, other)))
+        return spark.range(1).coalesce(1).mapInPandas(rows, "id long, met boolean")
+
+    paths = stage_tables({"a": meeting("a", "b"), "b": meeting("b", "a")}, f"{scratch}/store", "run")
+    assert list(paths) == ["a", "b"]
+    assert [spark.read.parquet(p).first().met for p in paths.values()] == [True, True]
